@@ -42,6 +42,22 @@ def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple
     return cond
 
 
+def _aliased_condition(pairs: Sequence[tuple[str, str]]) -> Column:
+    cond = None
+    for lk, rk in pairs:
+        c = F.col(f"__l.`{lk}`").eqNullSafe(F.col(f"__r.`{rk}`"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _l(c: str) -> Column:
+    return F.col(f"__l.`{c}`")
+
+
+def _r(c: str) -> Column:
+    return F.col(f"__r.`{c}`")
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,
@@ -55,7 +71,8 @@ def join_null_safe(
     The output has the left columns, then the right columns that are neither
     join keys nor already on the left.  Each key appears once, taken from
     whichever side holds the row (so an unmatched right row keeps its key).
-    Repeated keys multiply matches, as in SQL.
+    Repeated keys multiply matches, as in SQL.  Both sides are aliased, so
+    tables derived from the same source join without ambiguity.
 
     ``skew_safe=False`` runs right and full joins as Spark's own outer join,
     one shuffle per side; use it where each key has few rows, as on
@@ -65,35 +82,27 @@ def join_null_safe(
         raise ValueError(f"unknown join type {how!r}; expected one of {JOIN_TYPES}")
     pairs = _key_pairs(keys, right_keys)
     left_keys = [lk for lk, _ in pairs]
-    right_key_names = {rk for _, rk in pairs}
+    right_key_of = dict(pairs)
+    right_key_names = set(right_key_of.values())
     extra = [c for c in right.columns if c not in right_key_names and c not in left.columns]
+    la, ra = left.alias("__l"), right.alias("__r")
 
-    if how in ("inner", "left"):
-        joined = left.join(right, null_safe_condition(left, right, pairs), how)
-        return joined.select(*[left[c] for c in left.columns], *[right[c] for c in extra])
-
-    if not skew_safe:
-        joined = left.join(right, null_safe_condition(left, right, pairs), how)
-        right_key_of = dict(pairs)
+    if how in ("inner", "left") or not skew_safe:
+        joined = la.join(ra, _aliased_condition(pairs), how)
         cols = []
         for c in left.columns:
-            if c in right_key_of:
-                rk = right[right_key_of[c]]
-                cols.append((F.coalesce(left[c], rk) if how == "full" else rk).alias(c))
+            if c in right_key_of and how in ("right", "full"):
+                rk = _r(right_key_of[c])
+                cols.append((F.coalesce(_l(c), rk) if how == "full" else rk).alias(c))
             else:
-                cols.append(left[c])
-        return joined.select(*cols, *[right[c] for c in extra])
+                cols.append(_l(c).alias(c))
+        return joined.select(*cols, *[_r(c).alias(c) for c in extra])
 
     # right and full outer: matched part plus the right rows no left row matches.
     matched_how = "inner" if how == "right" else "left"
     matched = join_null_safe(left, right, keys, matched_how, right_keys)
-    left_key_values = left.select(*left_keys).distinct()
-    unmatched = right.join(
-        left_key_values,
-        null_safe_condition(right, left_key_values, [(rk, lk) for lk, rk in pairs]),
-        "left_anti",
-    )
-    right_key_of = dict(pairs)
+    left_key_values = left.select(*left_keys).distinct().alias("__l")
+    unmatched = ra.join(left_key_values, _aliased_condition(pairs), "left_anti")
     padded = unmatched.select(
         *[
             (F.col(right_key_of[c]) if c in right_key_of else F.lit(None).cast(left.schema[c].dataType)).alias(c)
@@ -119,14 +128,14 @@ def left_join_prefer_right(
     pairs = _key_pairs(keys, right_keys)
     right_key_names = {rk for _, rk in pairs}
     left_key_names = {lk for lk, _ in pairs}
-    marked = right.withColumn(_MATCH, F.lit(True))
-    joined = left.join(marked, null_safe_condition(left, marked, pairs), "left")
+    marked = right.withColumn(_MATCH, F.lit(True)).alias("__r")
+    joined = left.alias("__l").join(marked, _aliased_condition(pairs), "left")
     clash = [c for c in right.columns if c in left.columns and c not in right_key_names and c not in left_key_names]
     out = []
     for c in left.columns:
         if c in clash:
-            out.append(F.when(marked[_MATCH], marked[c]).otherwise(left[c]).alias(c))
+            out.append(F.when(_r(_MATCH), _r(c)).otherwise(_l(c)).alias(c))
         else:
-            out.append(left[c])
-    extra = [marked[c] for c in right.columns if c not in right_key_names and c not in left.columns]
+            out.append(_l(c).alias(c))
+    extra = [_r(c).alias(c) for c in right.columns if c not in right_key_names and c not in left.columns]
     return joined.select(*out, *extra)

@@ -31,7 +31,6 @@ from ledgercube.operators.aggregate import (
     label_rollups,
     rolled_up,
 )
-from ledgercube.operators.joins import null_safe_condition
 from ledgercube.operators.ordering import position_within, with_position
 
 _COPIES = "__copies"
@@ -109,20 +108,30 @@ def reduced_join(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec = Repor
     aggs += [
         F.sum(F.when(F.col("status") == F.lit(s), F.col(spec.value))).alias(name) for name, s in spec.statuses.items()
     ]
-    facts = invoices.groupBy(*join_keys, *fact_dims).agg(*aggs)
-    dims = tiers.groupBy(*join_keys, *dim_dims).agg(F.count(F.lit(1)).alias(_COPIES))
+    facts = invoices.groupBy(*join_keys, *fact_dims).agg(*aggs).alias("__f")
+    dims = tiers.groupBy(*join_keys, *dim_dims).agg(F.count(F.lit(1)).alias(_COPIES)).alias("__d")
 
-    joined = facts.join(dims, null_safe_condition(facts, dims, [(k, k) for k in join_keys]), spec.how)
+    def f(c: str) -> Column:
+        return F.col(f"__f.`{c}`")
+
+    def d(c: str) -> Column:
+        return F.col(f"__d.`{c}`")
+
+    cond = None
+    for k in join_keys:
+        c = f(k).eqNullSafe(d(k))
+        cond = c if cond is None else cond & c
+    joined = facts.join(dims, cond, spec.how)
     if spec.how == "full":
-        keys = [F.coalesce(facts[k], dims[k]).alias(k) for k in join_keys]
+        keys = [F.coalesce(f(k), d(k)).alias(k) for k in join_keys]
     else:
-        keys = [facts[k] for k in join_keys]
+        keys = [f(k).alias(k) for k in join_keys]
     return joined.select(
         *keys,
-        *[facts[d] for d in fact_dims],
-        *[dims[d] for d in dim_dims],
-        *[facts[m] for m in spec.measures],
-        dims[_COPIES],
+        *[f(c).alias(c) for c in fact_dims],
+        *[d(c).alias(c) for c in dim_dims],
+        *[f(m).alias(m) for m in spec.measures],
+        d(_COPIES).alias(_COPIES),
     )
 
 
