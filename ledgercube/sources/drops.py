@@ -39,9 +39,10 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     the file system reports.
     """
     return (
-        spark.read.option("wholetext", True)
+        spark.read.format("text")
+        .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .text(folder)
+        .load(folder)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("content"),
