@@ -90,6 +90,19 @@ class ReportSpec:
         return self.renames.get(c, c)
 
 
+def fact_measures(invoices: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """Invoices reduced to one row per (always, key, fact dimensions): the
+    greatest rating and one sum per status.  These are exactly the partial
+    aggregates the report re-aggregates, so they can also be kept by a stream
+    and merged later."""
+    fact_dims = [d for d in spec.dimensions if d in invoices.columns and d != spec.key]
+    aggs = [F.max(spec.rating).alias("max_rating")]
+    aggs += [
+        F.sum(F.when(F.col("status") == F.lit(s), F.col(spec.value))).alias(name) for name, s in spec.statuses.items()
+    ]
+    return invoices.groupBy(*spec.always, spec.key, *fact_dims).agg(*aggs)
+
+
 def reduced_join(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
     """Invoices and tiers reduced to the report grain and joined on the key.
 
@@ -97,18 +110,20 @@ def reduced_join(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec = Repor
     row-level join, with the group's max rating, its status sums and the
     number of tier copies that multiply the sums (null when no tier matched).
     """
-    fact_dims = [d for d in spec.dimensions if d in invoices.columns and d != spec.key]
-    dim_dims = [d for d in spec.dimensions if d not in invoices.columns and d != spec.key]
+    return join_measures(fact_measures(invoices, spec), tiers, spec)
+
+
+def join_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """Join per-group fact measures (as from ``fact_measures``) to tiers
+    reduced to one row per (always, key, tier dimensions) with a copy count."""
+    fact_dims = [d for d in spec.dimensions if d in measures.columns and d != spec.key]
+    dim_dims = [d for d in spec.dimensions if d not in measures.columns and d != spec.key]
     missing = [d for d in dim_dims if d not in tiers.columns]
     if missing:
         raise ValueError(f"dimensions {missing} are in neither table")
     join_keys = [*spec.always, spec.key]
 
-    aggs = [F.max(spec.rating).alias("max_rating")]
-    aggs += [
-        F.sum(F.when(F.col("status") == F.lit(s), F.col(spec.value))).alias(name) for name, s in spec.statuses.items()
-    ]
-    facts = invoices.groupBy(*join_keys, *fact_dims).agg(*aggs).alias("__f")
+    facts = measures.alias("__f")
     dims = tiers.groupBy(*join_keys, *dim_dims).agg(F.count(F.lit(1)).alias(_COPIES)).alias("__d")
 
     def f(c: str) -> Column:
@@ -141,7 +156,12 @@ def report_grouping_sets(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec
     Columns: always, dimensions (null where rolled up), grouping_id and the
     measures (null where the group has no such value).
     """
-    joined = reduced_join(invoices, tiers, spec)
+    return grouping_sets_of_measures(fact_measures(invoices, spec), tiers, spec)
+
+
+def grouping_sets_of_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """``report_grouping_sets`` starting from per-group fact measures."""
+    joined = join_measures(measures, tiers, spec)
     copies = F.coalesce(F.col(_COPIES), F.lit(1))
     aggs = [F.max("max_rating").alias("max_rating")]
     aggs += [F.sum(F.col(name) * copies).alias(name) for name in spec.statuses]
@@ -182,6 +202,11 @@ def subtotal_report(
     return finish_report(label_report(report_grouping_sets(invoices, tiers, spec), spec), spec, with_grouping_id)
 
 
+def report_from_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """The labelled, zero-filled report from per-group fact measures."""
+    return finish_report(label_report(grouping_sets_of_measures(measures, tiers, spec), spec), spec)
+
+
 def _order_columns(raw_types: Mapping[str, T.DataType], spec: ReportSpec) -> list[Column]:
     """Report order over labelled rows that still carry their grouping id.
 

@@ -32,25 +32,39 @@ class BatchRoleError(ValueError):
     """A batch lacks a file role or holds one more than once."""
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as one row: path, content, modified_at.
+def read_drop_folder(spark: SparkSession, folder: str | list[str], relative_to: str | None = None) -> DataFrame:
+    """Every file below ``folder`` (or several folders) as one row: path,
+    content, modified_at.
 
     Files are read whole, terminators included, with the modification time
-    the file system reports.
+    the file system reports.  With ``relative_to``, paths are given relative
+    to that folder.
     """
+    folders = [folder] if isinstance(folder, str) else list(folder)
+    path = F.col("_metadata.file_path")
+    if relative_to is not None:
+        path = relative_path(path, relative_to)
     return (
         spark.read.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .load(folder)
+        .load(folders)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            path.alias("path"),
             F.col("value").alias("content"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
     )
 
 
+def relative_path(path: Column, base: str) -> Column:
+    """``path`` without the ``base`` folder (and a ``file:`` scheme) in front."""
+    base = base.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return F.regexp_replace(path, "^(file:)?" + re.escape(base) + "/", "")
+
+
 def batch_of(path: Column | str) -> Column:
     """The folder of a path: the text before its last '/', '' when none."""
     col = F.col(path) if isinstance(path, str) else path
