@@ -113,9 +113,15 @@ def reduced_join(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec = Repor
     return join_measures(fact_measures(invoices, spec), tiers, spec)
 
 
-def join_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+def join_measures(
+    measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec(), tier_copies: str | None = None
+) -> DataFrame:
     """Join per-group fact measures (as from ``fact_measures``) to tiers
-    reduced to one row per (always, key, tier dimensions) with a copy count."""
+    reduced to one row per (always, key, tier dimensions) with a copy count.
+
+    ``tier_copies`` names a column of ``tiers`` that already counts copies
+    (tiers reduced upstream); otherwise every tier row counts once.
+    """
     fact_dims = [d for d in spec.dimensions if d in measures.columns and d != spec.key]
     dim_dims = [d for d in spec.dimensions if d not in measures.columns and d != spec.key]
     missing = [d for d in dim_dims if d not in tiers.columns]
@@ -124,7 +130,8 @@ def join_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = Repo
     join_keys = [*spec.always, spec.key]
 
     facts = measures.alias("__f")
-    dims = tiers.groupBy(*join_keys, *dim_dims).agg(F.count(F.lit(1)).alias(_COPIES)).alias("__d")
+    copies = F.count(F.lit(1)) if tier_copies is None else F.sum(tier_copies)
+    dims = tiers.groupBy(*join_keys, *dim_dims).agg(copies.alias(_COPIES)).alias("__d")
 
     def f(c: str) -> Column:
         return F.col(f"__f.`{c}`")
@@ -159,9 +166,11 @@ def report_grouping_sets(invoices: DataFrame, tiers: DataFrame, spec: ReportSpec
     return grouping_sets_of_measures(fact_measures(invoices, spec), tiers, spec)
 
 
-def grouping_sets_of_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+def grouping_sets_of_measures(
+    measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec(), tier_copies: str | None = None
+) -> DataFrame:
     """``report_grouping_sets`` starting from per-group fact measures."""
-    joined = join_measures(measures, tiers, spec)
+    joined = join_measures(measures, tiers, spec, tier_copies)
     copies = F.coalesce(F.col(_COPIES), F.lit(1))
     aggs = [F.max("max_rating").alias("max_rating")]
     aggs += [F.sum(F.col(name) * copies).alias(name) for name in spec.statuses]
@@ -202,9 +211,11 @@ def subtotal_report(
     return finish_report(label_report(report_grouping_sets(invoices, tiers, spec), spec), spec, with_grouping_id)
 
 
-def report_from_measures(measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+def report_from_measures(
+    measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec(), tier_copies: str | None = None
+) -> DataFrame:
     """The labelled, zero-filled report from per-group fact measures."""
-    return finish_report(label_report(grouping_sets_of_measures(measures, tiers, spec), spec), spec)
+    return finish_report(label_report(grouping_sets_of_measures(measures, tiers, spec, tier_copies), spec), spec)
 
 
 def _order_columns(raw_types: Mapping[str, T.DataType], spec: ReportSpec) -> list[Column]:
@@ -241,7 +252,11 @@ def sorted_report(
 
     The order is the one of ``_order_columns``; see there.
     """
-    raw = report_grouping_sets(invoices, tiers, spec)
+    return sorted_report_from_raw(report_grouping_sets(invoices, tiers, spec), spec, position)
+
+
+def sorted_report_from_raw(raw: DataFrame, spec: ReportSpec = ReportSpec(), position: str = "position") -> DataFrame:
+    """Label, fill and number a raw grouping-sets result in report order."""
     raw_types = {f.name: f.dataType for f in raw.schema.fields}
     report = finish_report(label_report(raw, spec), spec, with_grouping_id=True)
     order = _order_columns(raw_types, spec)

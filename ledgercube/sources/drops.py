@@ -165,6 +165,12 @@ def invoice_csv_schema() -> str:
     return ", ".join(f"{c} string" for c in INVOICE_COLUMNS)
 
 
+def invoice_csv_schema_names() -> list[str]:
+    from ledgercube.sources.tables import INVOICE_COLUMNS
+
+    return list(INVOICE_COLUMNS)
+
+
 def tier_csv_schema() -> str:
     from ledgercube.sources.tables import TIER_COLUMNS
 

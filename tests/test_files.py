@@ -66,12 +66,13 @@ def test_strict_and_quote_aware_parsing_differ_as_intended(spark):
     files = spark.createDataFrame(
         [("b/i.csv", "\n".join([header, *body])), ("b/t.csv", "counter_party,tier\nC1, 7 ")], FILES_SCHEMA
     )
-    strict = batch_plans.parse_batches_strict(files)
-    assert [r.invoice_id for r in strict.invoices.collect()] == [1]
-    assert [r.tier for r in strict.tiers.collect()] == [7]
-    quoted = batch_plans.parse_batches_csv(files)
-    got = {r.invoice_id: (r.legal_entity, r.value) for r in quoted.invoices.collect()}
-    assert got == {1: ("L1", 10), 2: ("L1", None), 3: ("L1", 10), 4: ("L,1", 10)}
+    strict = batch_plans.typed_batch_records(files, strict=True)
+    inv = strict.where(F.col("role") == "invoices")
+    assert [r.record_no for r in inv.collect()] == [2]
+    assert [r.tier for r in strict.where(F.col("role") == "tiers").collect()] == [7]
+    quoted = batch_plans.typed_batch_records(files, strict=False).where(F.col("role") == "invoices")
+    got = {r.record_no: (r.legal_entity, r.value) for r in quoted.collect()}
+    assert got == {2: ("L1", 10), 3: ("L1", None), 4: ("L1", 10), 5: ("L,1", 10)}
     bad = spark.createDataFrame(
         [("b/i.csv", "\n".join([header, "5,L1,C1,x,ARAP,10"])), ("b/t.csv", "counter_party,tier\nC1,1")], FILES_SCHEMA
     )
