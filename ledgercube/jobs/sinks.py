@@ -33,9 +33,13 @@ CSV_SINK_ROUNDTRIP_SQL = f"""
 
 def write_sorted_report_csv(report_with_position: DataFrame, path: str) -> None:
     """Write a numbered report as CSV part files in position order, each with
-    the long header."""
-    ordered = report_with_position.orderBy("position").drop("position")
-    write_csv(ordered, path, header_names=rpt.REPORT_HEADER_NAMES)
+    the long header.
+
+    The rows are range-partitioned on position, so part file ``i`` holds
+    the ``i``-th run of positions, sorted within the file.
+    """
+    ordered = report_with_position.repartitionByRange("position").sortWithinPartitions("position")
+    write_csv(ordered.drop("position"), path, header_names=rpt.REPORT_HEADER_NAMES)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -57,30 +57,33 @@ def check_report_totals(report: DataFrame, invoices: DataFrame, tiers: DataFrame
     when the totals equal those of the joined data.
 
     The joined totals are computed from the reduced join (the invoice sums
-    times the tier copies they meet), a one-row aggregate.  The result has
-    one row per grouping set; a set that does not balance raises
-    ``ReportBalanceError``.
+    times the tier copies they meet).  Only one row per grouping set reaches
+    the driver; a set that does not balance raises ``ReportBalanceError``.
     """
     from ledgercube.plans.report import ReportSpec, reduced_join
 
     joined = reduced_join(invoices, tiers, ReportSpec(how=how))
     copies = F.coalesce(F.col("__copies"), F.lit(1))
+    # One job: the per-set totals and the joined totals (as grouping id -1)
+    # share the invoice and tier scans.
     totals = joined.agg(
-        *[F.coalesce(F.sum(F.col(m) * copies), F.lit(0)).alias(m) for m in STATUS_MEASURES]
-    ).collect()[0]
+        F.lit(-1).cast("bigint").alias("grouping_id"),
+        F.lit(0).cast("bigint").alias("report_rows"),
+        *[F.coalesce(F.sum(F.col(m) * copies), F.lit(0)).alias(f"{m}_total") for m in STATUS_MEASURES],
+    )
     per_set = report.groupBy("grouping_id").agg(
         F.count(F.lit(1)).alias("report_rows"),
         *[F.sum(m).alias(f"{m}_total") for m in STATUS_MEASURES],
     )
-    ok = None
-    for m in STATUS_MEASURES:
-        c = F.col(f"{m}_total") == F.lit(totals[m]).cast("bigint")
-        ok = c if ok is None else ok & c
-    rows = per_set.select("grouping_id", "report_rows", *[f"{m}_total" for m in STATUS_MEASURES], ok.alias("ok")).collect()
-    bad = [r["grouping_id"] for r in rows if not r["ok"]]
+    rows = per_set.unionByName(totals).collect()
+    expected = next(r for r in rows if r["grouping_id"] == -1)
+    result = []
+    for r in sorted((r for r in rows if r["grouping_id"] != -1), key=lambda r: r["grouping_id"]):
+        ok = all(r[f"{m}_total"] == expected[f"{m}_total"] for m in STATUS_MEASURES)
+        result.append((r["grouping_id"], r["report_rows"], r["sum_arap_total"], r["sum_accr_total"], ok))
+    bad = [r[0] for r in result if not r[4]]
     if bad:
-        raise ReportBalanceError(f"grouping sets {sorted(bad)} do not carry the joined totals {totals.asDict()}")
-    spark = report.sparkSession
-    return spark.createDataFrame(
-        rows, "grouping_id bigint, report_rows bigint, sum_arap_total bigint, sum_accr_total bigint, ok boolean"
+        raise ReportBalanceError(f"grouping sets {bad} do not carry the joined totals {expected.asDict()}")
+    return report.sparkSession.createDataFrame(
+        result, "grouping_id bigint, report_rows bigint, sum_arap_total bigint, sum_accr_total bigint, ok boolean"
     )
