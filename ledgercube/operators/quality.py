@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercube.operators.aggregate import STATUS_MEASURES
-from ledgercube.operators.joins import null_safe_condition
 
 
 def duplicate_keys(df: DataFrame, key: str, compare: Sequence[str] | None = None) -> DataFrame:
@@ -37,12 +36,24 @@ def one_sided_keys(left: DataFrame, right: DataFrame, key: str, left_name: str,
 
     One row per such key: ``side`` names the table holding it and
     ``row_count`` its number of rows there.
+
+    Each side is counted by the null-safe join key itself (the text with
+    null as '' plus a null flag), so the join reuses the hash partitioning
+    of the two aggregates and adds no shuffle of its own.
     """
-    lk = left.groupBy(key).agg(F.count(F.lit(1)).alias("__ln"))
-    rk = right.groupBy(key).agg(F.count(F.lit(1)).alias("__rn"))
-    joined = lk.join(rk, null_safe_condition(lk, rk, [(key, key)]), "full")
+
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(F.coalesce(F.col(key), F.lit("")).alias("__k"), F.isnull(key).alias("__z")).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    lk, rk = counts(left, "__ln").alias("__a"), counts(right, "__rn").alias("__b")
+    cond = (F.col("__a.__k") == F.col("__b.__k")) & (F.col("__a.__z") == F.col("__b.__z"))
+    joined = lk.join(rk, cond, "full")
+    text = F.coalesce(F.col("__a.__k"), F.col("__b.__k"))
+    is_null = F.coalesce(F.col("__a.__z"), F.col("__b.__z"))
     return joined.where(F.col("__ln").isNull() | F.col("__rn").isNull()).select(
-        F.coalesce(lk[key], rk[key]).alias(key),
+        F.when(is_null, F.lit(None).cast("string")).otherwise(text).alias(key),
         F.when(F.col("__rn").isNull(), F.lit(left_name)).otherwise(F.lit(right_name)).alias("side"),
         F.coalesce(F.col("__ln"), F.col("__rn")).alias("row_count"),
     )

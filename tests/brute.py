@@ -30,8 +30,9 @@ def csv_fields(record, width):
     return (fields + [None] * width)[:width]
 
 
-def sorted_reports(files):
-    """files: iterable of (path, content).  Returns {batch: [rows in order]}."""
+def sorted_reports(files, failed=None):
+    """files: iterable of (path, content).  Returns {batch: [rows in order]};
+    the failed batches are added to ``failed`` when given."""
     batches = {}
     for path, content in files:
         batch = path.rsplit("/", 1)[0] if "/" in path else ""
@@ -43,6 +44,8 @@ def sorted_reports(files):
     for batch, fs in batches.items():
         roles = [r for r, _ in fs]
         if roles.count("invoices") != 1 or roles.count("tiers") != 1:
+            if failed is not None:
+                failed.add(batch)
             continue
         inv, tie, bad = [], [], False
         for role, recs in fs:
@@ -64,6 +67,8 @@ def sorted_reports(files):
                         bad = True
                     tie.append((f[0], None if f[1] is None else strict_int(f[1])))
         if bad:
+            if failed is not None:
+                failed.add(batch)
             continue
         out[batch] = report_rows(inv, tie)
     return out

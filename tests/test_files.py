@@ -93,6 +93,19 @@ def test_sorted_report_from_files_matches_row_by_row_version(spark, data_root, f
         assert got[batch] == expected[batch], batch
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failed_batches_are_those_the_row_by_row_version_rejects(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    files = pd.read_parquet(os.path.join(data_dir, "drop_files.parquet"))
+    failed = set()
+    sorted_reports(zip(files["path"], files["content"]), failed)
+    got = drop_jobs.failed_batches(spark, data_dir)
+    assert {r.batch for r in got.where(F.col("engine") == "sorted").collect()} == failed
+    plain = {r.batch: r.reason for r in got.where(F.col("engine") == "plain").collect()}
+    reported = {r.batch for r in drop_jobs.subtotal_report_from_files(spark, data_dir).select("batch").distinct().collect()}
+    assert not (set(plain) & reported)
+
+
 def test_engine_selection_and_output_names():
     assert cli.select_engines(None) == ["sorted", "plain"]
     assert cli.select_engines("nope") == ["sorted", "plain"]
