@@ -13,6 +13,7 @@ from ledgercube.jobs import drops as drop_jobs
 from ledgercube.plans import files as batch_plans
 from ledgercube.sources import drops
 from tests.brute import sorted_reports
+from ledgercube.plans.report import REPORT_HEADER_NAMES
 from tests.samples import SAMPLE_INVOICES, SAMPLE_TIERS, report_rows
 
 FILES_SCHEMA = "path string, content string"
@@ -131,3 +132,9 @@ def test_cli_run_writes_one_output_per_engine(spark, tmp_dir):
         assert len(lines) == 46
     first = open(parts[0]).readline().rstrip("\n")
     assert first == drop_jobs.TEXT_REPORT_HEADER
+    sorted_reports = os.path.join(tmp_dir, "out", "sorted-report", "reports")
+    csv_part = [os.path.join(d, f) for d, _, fs in os.walk(sorted_reports) for f in fs if f.startswith("part-")][0]
+    with open(csv_part) as f:
+        lines = f.read().splitlines()
+    assert lines[0] == ",".join(REPORT_HEADER_NAMES)
+    assert [tuple(line.split(",")) for line in lines[1:]] == [tuple(map(str, r)) for r in report_rows()]
