@@ -1,5 +1,5 @@
-"""Delimited files on storage: invoice and tier files as the original job
-received them, one pair per run.
+"""Delimited files on storage: an invoice file and a tier file per run, as
+they are delivered.
 
 * ``read_csv_inferred``: header names, quotes honoured, column types inferred
   by Spark's CSV reader; CR, LF and CRLF record ends are all accepted.
