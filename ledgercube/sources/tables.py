@@ -43,10 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     has fewer partitions than the default parallelism (never for large
     inputs, whose scans are already split).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD layer (Spark Connect) leave the plan as is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

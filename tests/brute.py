@@ -74,16 +74,19 @@ def sorted_reports(files, failed=None):
     return out
 
 
-def report_rows(inv, tie):
+def report_rows(inv, tie, how="full"):
+    """The report over (entity, counterparty, rating, status, value) invoices
+    and (counterparty, tier) tiers, in report order."""
     joined = []
     inv_keys = {i[1] for i in inv}
     for le, cp, rating, status, value in inv:
         matches = [t for t in tie if t[0] == cp]
         for t in matches or [(cp, None)]:
             joined.append((le, cp, t[1], rating, status, value))
-    for cp, tier in tie:
-        if cp not in inv_keys:
-            joined.append((None, cp, tier, None, None, None))
+    if how == "full":
+        for cp, tier in tie:
+            if cp not in inv_keys:
+                joined.append((None, cp, tier, None, None, None))
     dims = 3
     groups = {}
     for k in range(1, dims + 1):
