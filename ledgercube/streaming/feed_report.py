@@ -18,6 +18,12 @@ The report is the latest measures per group joined to the (static) tiers and
 aggregated over the seven groupings.  With ``snapshot=True`` each micro-batch
 also writes that report to ``<out>/report/batch_id=<n>``; ``current_report``
 computes it on demand from the changes.
+
+Compaction.  Every ``compact_every`` micro-batches the latest measures are
+written as a base table ``<out>/base/through=<n>``; readers then take the
+newest base plus the changes after it (older change folders are pruned by
+their partition value, not read), so the cost of a report stays that of the
+groups, not of the stream's history.
 """
 
 from __future__ import annotations
@@ -51,14 +57,41 @@ def streaming_measures(records: DataFrame) -> DataFrame:
     return rpt.fact_measures(typed, LEFT_SPEC)
 
 
-def latest_measures(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest measures of every group from the written changes."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
+def _newest_base(spark: SparkSession, out_dir: str) -> int | None:
+    """The micro-batch id of the newest complete base table, if any.
+
+    A base is listed in ``<out>/base_index`` only after it is fully written.
+    """
+    try:
+        row = spark.read.parquet(f"{out_dir}/base_index").agg(F.max("through")).first()
+    except Exception:
+        return None
+    return None if row is None else row[0]
+
+
+def latest_measures(spark: SparkSession, out_dir: str, through: int | None = None) -> DataFrame:
+    """The newest measures of every group: the newest base table (if any)
+    plus the changes written after it (up to micro-batch ``through``)."""
     measures = LEFT_SPEC.measures
+    base_id = _newest_base(spark, out_dir)
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    if base_id is not None and (through is None or base_id <= through):
+        base = spark.read.parquet(f"{out_dir}/base/through={base_id}").withColumn("batch_id", F.lit(base_id))
+        changes = changes.where(F.col("batch_id") > base_id).unionByName(base.select(*changes.columns))
     latest = changes.groupBy(*_GROUP).agg(F.max_by(F.struct(*measures), "batch_id").alias("__m"))
     return latest.select(*_GROUP, *[F.col(f"__m.{m}").alias(m) for m in measures])
 
 
+def compact(spark: SparkSession, out_dir: str, through: int) -> None:
+    """Write the latest measures up to micro-batch ``through`` as a base table,
+    then list it in the base index (rewritten if the batch is replayed)."""
+    latest_measures(spark, out_dir, through).write.mode("overwrite").parquet(f"{out_dir}/base/through={through}")
+    index = spark.createDataFrame([(through,)], "through bigint")
+    index.write.mode("overwrite").parquet(f"{out_dir}/base_index/entry={through}")
+
+
 def current_report(spark: SparkSession, out_dir: str, tiers: DataFrame) -> DataFrame:
     """The left-join report over every record processed so far."""
     return rpt.report_from_measures(latest_measures(spark, out_dir), tiers, LEFT_SPEC)
@@ -74,6 +107,7 @@ def start_feed_report(
     max_files_per_trigger: int | None = None,
     snapshot: bool = True,
     query_name: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start (or resume, from ``checkpoint``) the streaming report.
 
@@ -85,6 +119,8 @@ def start_feed_report(
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(changed.sparkSession, out_dir, batch_id)
         if snapshot:
             report = current_report(changed.sparkSession, out_dir, tiers)
             report.write.mode("overwrite").parquet(f"{out_dir}/report/batch_id={batch_id}")

@@ -108,7 +108,7 @@ def test_real_total_entity_is_told_apart_by_grouping_id(spark):
     report = rows(rpt.subtotal_report(inv, tie, with_grouping_id=True))
     keyed = Counter((r[0], r[1], r[2], r[6]) for r in report)
     assert keyed[("Total", "C1", "1", 0)] == 1 and keyed[("Total", "C1", "1", 4)] == 1
-    assert len(report) == 7 * 1 + 0  # one row per grouping set, all distinct by grouping id
+    assert len(report) == 7
 
 
 def test_tiers_sort_as_numbers_and_entities_as_text(spark):
