@@ -163,3 +163,24 @@ def test_report_plan_has_one_join_one_expand_and_no_python(spark):
     assert plan.count("Expand") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert sum(plan.count(j) for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin")) == 1
+
+
+def test_duplicate_tier_row_fans_out_and_doubles_sums(spark):
+    from ledgercube.operators.joins import join_null_safe
+    from tests.samples import SAMPLE_TIERS
+
+    tiers = tiers_df(spark, SAMPLE_TIERS + "\nC1,1")
+    assert join_null_safe(invoices_df(spark), tiers, "counter_party", "full").count() == 21
+    report = {tuple(r)[:3]: tuple(r)[3:] for r in rpt.subtotal_report(invoices_df(spark), tiers).collect()}
+    assert report[("L1", "C1", "1")] == (3, 80, 0)
+    assert report[("Total", "C1", "Total")] == (3, 80, 0)
+
+
+def test_hyphens_and_negative_tiers_keep_their_labels(spark):
+    inv = spark.createDataFrame(
+        [(1, "L-1", "C-1", 2, "ARAP", 7)], "invoice_id long, legal_entity string, counter_party string,"
+        " rating long, status string, value long"
+    )
+    tie = spark.createDataFrame([("C-1", -1)], "counter_party string, tier long")
+    report = set(rows(rpt.subtotal_report(inv, tie)))
+    assert ("L-1", "C-1", "-1", 2, 7, 0) in report and ("Total", "Total", "-1", 2, 7, 0) in report
