@@ -100,16 +100,20 @@ def file_records(files: DataFrame, line_sep: str | None = None, keep=("path",))
     )
 
 
-def header_width(content: Column | str) -> Column:
-    """Number of comma-separated fields of the first record."""
+def header_width(content: Column | str, line_sep: str | None = None) -> Column:
+    """Number of comma-separated fields of the first record (cut at CR or LF,
+    or at ``line_sep`` when given)."""
     col = F.col(content) if isinstance(content, str) else content
-    first = F.regexp_extract(col, r"^[^\r\n]*", 0)
+    if line_sep is None:
+        first = F.regexp_extract(col, r"^[^\r\n]*", 0)
+    else:
+        first = F.split(col, re.escape(line_sep), 2).getItem(0)
     return F.size(split_fields(first)).cast("bigint")
 
 
-def file_roles(files: DataFrame) -> DataFrame:
+def file_roles(files: DataFrame, line_sep: str | None = None) -> DataFrame:
     """Each file with its batch, header width and role (null when ignored)."""
-    width = header_width("content")
+    width = header_width("content", line_sep)
     role = F.lit(None).cast("string")
     for w, name in ROLE_BY_WIDTH.items():
         role = F.when(width == w, F.lit(name)).otherwise(role)

@@ -138,3 +138,19 @@ def test_cli_run_writes_one_output_per_engine(spark, tmp_dir):
         lines = f.read().splitlines()
     assert lines[0] == ",".join(REPORT_HEADER_NAMES)
     assert [tuple(line.split(",")) for line in lines[1:]] == [tuple(map(str, r)) for r in report_rows()]
+
+
+def test_cli_takes_two_files_in_any_order_and_a_terminator(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "in")
+    os.makedirs(folder)
+    tie = os.path.join(folder, "dataset2.csv")
+    inv = os.path.join(folder, "dataset1.csv")
+    with open(inv, "w", newline="") as f:
+        f.write(";".join(SAMPLE_INVOICES.splitlines()) + ";")
+    with open(tie, "w", newline="") as f:
+        f.write(";".join(SAMPLE_TIERS.splitlines()) + ";")
+    out = os.path.join(tmp_dir, "out", "report")
+    assert cli.main([tie, inv, "-o", out, "-e", "plain", "-l", ";"]) == 0
+    rows = cli.run_engines(spark, drops.read_drop_folder(spark, [tie, inv]), os.path.join(tmp_dir, "again"), "plain", ";")
+    assert Counter(tuple(r)[2:] for r in rows.collect()) == Counter(report_rows())
+    assert not os.path.exists(os.path.join(tmp_dir, "out", "sorted-report"))
