@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercube.plans import report as rpt
 from ledgercube.sources import feeds
-from ledgercube.sources.tables import read_invoice_feed, read_tier_feed
+from ledgercube.sources.tables import read_invoice_feed, read_tier_feed, spread
 
 
 def _int_sql(field: str) -> str:
@@ -118,7 +118,7 @@ REPORT_FROM_FEED_SQL = f"""
 
 def feed_report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Typed invoices and tiers parsed leniently from the two feeds."""
-    invoices = feeds.typed_invoice_records(read_invoice_feed(spark, data_dir), keep=())
+    invoices = feeds.typed_invoice_records(spread(read_invoice_feed(spark, data_dir)), keep=())
     tiers = feeds.typed_tier_records(read_tier_feed(spark, data_dir), keep=())
     return invoices, tiers
 
