@@ -34,14 +34,6 @@ def _key_pairs(keys: str | Sequence[str], right_keys: str | Sequence[str] | None
     return list(zip(left, right))
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _aliased_condition(pairs: Sequence[tuple[str, str]]) -> Column:
     cond = None
     for lk, rk in pairs:
