@@ -154,3 +154,20 @@ def test_cli_takes_two_files_in_any_order_and_a_terminator(spark, tmp_dir):
     rows = cli.run_engines(spark, drops.read_drop_folder(spark, [tie, inv]), os.path.join(tmp_dir, "again"), "plain", ";")
     assert Counter(tuple(r)[2:] for r in rows.collect()) == Counter(report_rows())
     assert not os.path.exists(os.path.join(tmp_dir, "out", "sorted-report"))
+
+
+def test_csv_scan_inferred_reads_every_non_blank_invoice_record(spark, data_root):
+    from tests.brute import records
+
+    data_dir = os.path.join(data_root, "odd")
+    files = pd.read_parquet(os.path.join(data_dir, "drop_files.parquet"))
+    expected = 0
+    for content in files["content"]:
+        recs = records(content)
+        if len(recs[0].split(",")) == 6:
+            expected += sum(1 for r in recs[1:] if r != "")
+    df = drop_jobs.csv_scan_inferred(spark, data_dir)
+    assert df.count() == expected
+    types = dict(df.dtypes)
+    assert types["invoice_id"] == "bigint" and types["legal_entity"] == "string"
+    assert types["value"] in ("bigint", "double", "string")
