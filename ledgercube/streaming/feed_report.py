@@ -28,6 +28,7 @@ groups, not of the stream's history.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,7 +65,8 @@ def _newest_base(spark: SparkSession, out_dir: str) -> int | None:
     """
     try:
         row = spark.read.parquet(f"{out_dir}/base_index").agg(F.max("through")).first()
-    except Exception:
+    except AnalysisException:
+        # No compaction has finished yet.
         return None
     return None if row is None else row[0]
 
