@@ -94,6 +94,17 @@ def compact(spark: SparkSession, out_dir: str, through: int) -> None:
     index.write.mode("overwrite").parquet(f"{out_dir}/base_index/entry={through}")
 
 
+def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The report as written by the newest micro-batch (``snapshot=True``).
+
+    Each snapshot is written before its micro-batch commits, so the newest
+    one reflects every micro-batch up to it.
+    """
+    snapshots = spark.read.parquet(f"{out_dir}/report")
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def current_report(spark: SparkSession, out_dir: str, tiers: DataFrame) -> DataFrame:
     """The left-join report over every record processed so far."""
     return rpt.report_from_measures(latest_measures(spark, out_dir), tiers, LEFT_SPEC)

@@ -41,3 +41,13 @@ def test_stream_with_restarts_and_compaction_equals_the_batch_report(spark, tmp_
     report = {tuple(r)[:3]: tuple(r)[3:] for r in feed_report.current_report(spark, out, tiers).collect()}
     assert report[("L1", "C1", "1")] == (3, 50, 0)
     assert rpt.REPORT_COLUMNS == feed_report.current_report(spark, out, tiers).columns
+
+
+def test_snapshots_follow_the_stream(spark, tmp_dir):
+    landing, out, checkpoint = (os.path.join(tmp_dir, n) for n in ("landing", "out", "checkpoint"))
+    lines = SAMPLE_INVOICES.splitlines()
+    tiers = tiers_df(spark)
+    _deliver(spark, landing, lines, 1)
+    feed_report.start_feed_report(spark, landing, tiers, out, checkpoint, snapshot=True).awaitTermination()
+    snap = feed_report.latest_snapshot(spark, out).collect()
+    assert Counter(map(tuple, snap)) == Counter(report_rows())
