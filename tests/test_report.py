@@ -184,3 +184,27 @@ def test_hyphens_and_negative_tiers_keep_their_labels(spark):
     tie = spark.createDataFrame([("C-1", -1)], "counter_party string, tier long")
     report = set(rows(rpt.subtotal_report(inv, tie)))
     assert ("L-1", "C-1", "-1", 2, 7, 0) in report and ("Total", "Total", "-1", 2, 7, 0) in report
+
+
+def test_zero_labels_do_not_merge_a_real_zero_with_a_null(spark):
+    inv = spark.createDataFrame(
+        [(1, "L1", "0", 1, "ARAP", 5), (2, "L1", None, 2, "ARAP", 7)], "invoice_id long, legal_entity string,"
+        " counter_party string, rating long, status string, value long"
+    )
+    tie = spark.createDataFrame([("0", 3)], "counter_party string, tier long")
+    report = rows(rpt.subtotal_report(inv, tie, rpt.ReportSpec(null_label="0")))
+    assert Counter((r[0], r[1], r[2]) for r in report)[("L1", "0", "Total")] == 2
+
+
+@pytest.mark.parametrize("dims", [("counter_party",), ("tier",), ("legal_entity",)])
+def test_single_dimension_reports_equal_plain_groupings(spark, dims):
+    inv, tie = invoices_df(spark), tiers_df(spark)
+    report = rpt.subtotal_report(inv, tie, rpt.ReportSpec(dimensions=dims))
+    joined = inv.join(tie, "counter_party", "full")
+    plain = joined.groupBy(*dims).agg(
+        F.coalesce(F.max("rating"), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("status") == "ARAP", F.col("value"))), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("status") == "ACCR", F.col("value"))), F.lit(0)),
+    )
+    expected = Counter((None if r[0] is None else str(r[0]), *r[1:]) for r in rows(plain))
+    assert Counter(rows(report)) == expected
