@@ -28,6 +28,8 @@ groups, not of the stream's history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,21 +123,34 @@ def start_feed_report(
     snapshot: bool = True,
     query_name: str | None = None,
     compact_every: int = 50,
+    snapshot_every: int = 1,
 ) -> StreamingQuery:
     """Start (or resume, from ``checkpoint``) the streaming report.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for instance
     ``{"availableNow": True}`` to process what has landed and stop, or
-    ``{"processingTime": "30 seconds"}`` to keep running.
+    ``{"processingTime": "30 seconds"}`` to keep running.  A snapshot
+    recomputes the whole report, so on large inputs write one every
+    ``snapshot_every`` micro-batches; the changes are written every time.
+
+    The static tiers are reduced to (counterparty, tier, copies) once, when
+    the query starts, and each snapshot reads that small table.
     """
     measures = streaming_measures(read_feed_stream(spark, source, max_files_per_trigger))
+    reduced_tiers = tiers.groupBy("counter_party", "tier").agg(F.count(F.lit(1)).alias("copies"))
+    tiers_path = f"{out_dir}/tiers/{uuid.uuid4().hex}"
+    if snapshot:
+        reduced_tiers.write.parquet(tiers_path)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
+        s = changed.sparkSession
         changed.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(changed.sparkSession, out_dir, batch_id)
-        if snapshot:
-            report = current_report(changed.sparkSession, out_dir, tiers)
+            compact(s, out_dir, batch_id)
+        if snapshot and snapshot_every and batch_id % snapshot_every == 0:
+            report = rpt.report_from_measures(
+                latest_measures(s, out_dir), s.read.parquet(tiers_path), LEFT_SPEC, tier_copies="copies"
+            )
             report.write.mode("overwrite").parquet(f"{out_dir}/report/batch_id={batch_id}")
 
     writer = (
