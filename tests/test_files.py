@@ -171,3 +171,13 @@ def test_csv_scan_inferred_reads_every_non_blank_invoice_record(spark, data_root
     types = dict(df.dtypes)
     assert types["invoice_id"] == "bigint" and types["legal_entity"] == "string"
     assert types["value"] in ("bigint", "double", "string")
+
+
+def test_cli_run_is_both_engines_reports(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = Counter(tuple(r) for r in drop_jobs.report_cli_run(spark, data_dir).collect())
+    sorted_rows = drop_jobs.sorted_report_from_files(spark, data_dir).drop("position")
+    plain_rows = drop_jobs.subtotal_report_from_files(spark, data_dir)
+    expected = Counter(("sorted", *tuple(r)) for r in sorted_rows.collect())
+    expected.update(("plain", *tuple(r)) for r in plain_rows.collect())
+    assert got == expected
