@@ -418,8 +418,8 @@ REPORT_TOTALS_CHECK_SQL = f"""
                       CAST(COALESCE(SUM(value) FILTER (WHERE status = 'ACCR'), 0) AS BIGINT) AS accr FROM j)
     SELECT grouping_id, COUNT(*) AS report_rows, CAST(SUM(sum_arap) AS BIGINT) AS sum_arap_total,
            CAST(SUM(sum_accr) AS BIGINT) AS sum_accr_total,
-           (SUM(sum_arap) = ANY_VALUE(t.arap) AND SUM(sum_accr) = ANY_VALUE(t.accr)) AS ok
-    FROM r CROSS JOIN t GROUP BY grouping_id
+           (SUM(sum_arap) = (SELECT arap FROM t) AND SUM(sum_accr) = (SELECT accr FROM t)) AS ok
+    FROM r GROUP BY grouping_id
 """
 
 
