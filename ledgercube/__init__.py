@@ -11,10 +11,12 @@ Sub-packages:
 * ``sources``   readers, record parsing and writers (CSV and text sinks)
 * ``functions`` column-level helpers (strict integers, field splitting, lines)
 * ``operators`` joins, aggregations, labels, ordering and data-quality checks
-* ``plans``     end-to-end report jobs built from the operators
+* ``plans``     end-to-end report plans built from the operators
+* ``jobs``      ready-to-run jobs taking ``(spark, data_dir)``
 * ``streaming`` Structured Streaming versions of the report jobs
+* ``cli``       the command line (``python -m ledgercube``)
 """
 
-from ledgercube.plans.report import ReportSpec, subtotal_report
+from ledgercube.plans.report import ReportSpec, sorted_report, subtotal_report
 
-__all__ = ["ReportSpec", "subtotal_report"]
+__all__ = ["ReportSpec", "sorted_report", "subtotal_report"]
