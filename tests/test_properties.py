@@ -30,3 +30,21 @@ def test_report_equals_row_by_row_version(spark, inv, tie, how):
     if how == "full":
         ordered = rpt.sorted_report(inv_df, tie_df).orderBy("position").collect()
         assert [tuple(r)[:-1] for r in ordered] == report_rows(inv, tie, how)
+
+
+# Generated file contents, made up for the test: short records joined by a
+# random mix of CR, LF and CRLF, with or without a final break.
+record_texts = st.lists(st.sampled_from(["a,1", "", "b", " c ", "x,y,z"]), min_size=1, max_size=6)
+breaks = st.lists(st.sampled_from(["\r", "\n", "\r\n"]), min_size=6, max_size=6)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(recs=record_texts, seps=breaks, final=st.booleans())
+def test_records_are_cut_at_any_break(spark, recs, seps, final):
+    from ledgercube.sources import drops
+    from tests.brute import records
+
+    content = "".join(r + seps[i] for i, r in enumerate(recs[:-1])) + recs[-1] + (seps[-1] if final else "")
+    df = spark.createDataFrame([("b/f.csv", content)], "path string, content string")
+    got = [r.record for r in drops.file_records(df).orderBy("record_no").collect()]
+    assert got == records(content)
