@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercube.llm import language, personal_data, pieces, toxicity, vector_search
+from ledgercube.llm import (
+    decontaminate,
+    language,
+    page_text,
+    passages,
+    personal_data,
+    pieces,
+    similar_sets,
+    toxicity,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,12 +65,36 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_inner_products(embeddings.withColumn("vector", steps), F.col("vec_id") % 50 == 0)
 
 
-def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every document's pieces, and whether they give back its text.  The model
-    defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
-    model = pieces.PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), model)
+def piece_model(model_file: str | None = None) -> pieces.PieceModel:
+    """A model of pieces; by default ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names."""
+    return pieces.PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, and whether they give back its text."""
+    encoded = pieces.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
     return encoded.select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of 0.75 or more."""
+    return similar_sets.similar_groups(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, edited copies included."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return passages.shared_passages(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_main_text(table(spark, data_dir, "pages"))
