@@ -39,8 +39,9 @@ SHARED, OF = 75, 100
 SMALL = 64
 #: Segments per shingle of a band's smallest set.
 DENSITY = 0.85
-#: Members of a bucket that the others are first compared with.
-PIVOTS = 4
+#: A bucket's members are first compared with one of them, then with this many
+#: times more in each step.
+MORE_PIVOTS = 8
 
 
 def sets_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -210,8 +211,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     step = 0
     while buckets.limit(1).count():
         step += 1
-        # The smallest member of each of some hash classes; more of them each time.
-        classes = PIVOTS * 8 ** (step - 1)
+        # The smallest member; later the smallest of each of ever more hash classes.
+        classes = MORE_PIVOTS ** (step - 1)
         chosen = written(
             buckets.groupBy("segment", F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(classes)).alias("class"))
             .agg(F.min("set_id").alias("pivot")).drop("class"), f"pivots-{step}",
