@@ -56,9 +56,19 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens + np.uint64(11)).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0])
 
 
-def allowed_differences(size: int) -> int:
-    """The most shingles in which a set and any similar one differ."""
-    return (OF - SHARED) * (size + size * OF // SHARED) // (OF + SHARED)
+def allowed_differences(size: int, partner: int | None = None) -> int:
+    """The most shingles in which a set differs from a similar one of size
+    ``partner``, or of any size."""
+    return (OF - SHARED) * (size + (partner or size * OF // SHARED)) // (OF + SHARED)
+
+
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """A byte for each of as many cells as there are shingles, rounded up to a
+    power of two: the sum of a byte of every shingle in the cell.  Each shingle
+    in which two sets differ changes one cell at most."""
+    cells = np.zeros(1 << max(3, (len(tokens) - 1).bit_length()), np.uint8)
+    np.add.at(cells, (tokens % np.uint64(len(cells))).astype(np.int64), (mix(tokens) >> np.uint64(56)).astype(np.uint8) | np.uint8(1))
+    return cells
 
 
 def segments(tokens: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -76,7 +86,8 @@ def segments(tokens: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
             np.add.at(sums, (place % np.uint64(count)).astype(np.int64), place)
             filled = np.flatnonzero(sums)
             found = mix(sums[filled] + filled.astype(np.uint64))
-            least = len(filled) - allowed_differences(size)
+            # Sets beyond the band's own sizes meet smaller partners here.
+            least = len(filled) - allowed_differences(size, None if size < 2 * start else 2 * start - 1)
             if least < 1:
                 found = np.concatenate([found, mix(tokens)])
             yield band, max(1, least), found
@@ -147,11 +158,25 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [tokens for _, tokens in sets_of(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([set_id(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
-            ["set_id", "tokens"],
+            [pa.array([set_id(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()),
+             pa.array([sketch(x).tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets], pa.int64())],
+            ["set_id", "tokens", "sketch", "size"],
         )
 
 
+def _may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose sketches differ in more cells than similar sets can."""
+    for batch in batches:
+        keep = []
+        for left, right, n, m in zip(*(batch.column(i) for i in range(2, 6))):
+            p, q = (np.frombuffer(v.as_buffer(), np.uint8) for v in (left, right))
+            while len(p) != len(q):  # halves of the finer one add up to the coarser
+                p, q = (p, q) if len(p) > len(q) else (q, p)
+                p = p[: len(p) // 2] + p[len(p) // 2 :]
+            keep.append(int((p != q).sum()) <= allowed_differences(n.as_py(), m.as_py()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b, x, y = (batch.column(i) for i in range(4))
@@ -204,7 +229,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     wanted = written(described.join(buckets.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id")), "wanted")
     sets = written(
-        texts.join(wanted.select("doc_id"), "doc_id").select("text").mapInArrow(_tokens, "set_id long, tokens binary")
+        texts.join(wanted.select("doc_id"), "doc_id").select("text").mapInArrow(_tokens, "set_id long, tokens binary, sketch binary, size long")
         .dropDuplicates(["set_id"]), "sets",
     )
     links = names = None
@@ -224,12 +249,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             other = names.withColumnRenamed("id", "b").withColumnRenamed("component", "name_b")
             pairs = pairs.join(named, "a", "left").join(other, "b", "left").where(
                 "coalesce(name_a, a) <> coalesce(name_b, b)").select("a", "b")
-        left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x"))
-        right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y"))
-        found = written(
-            pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify, "a long, b long"),
-            f"links-{step}",
-        )
+        for check, columns in ((_may_be_similar, ("sketch", "size")), (_verify, ("tokens",))):
+            left, right = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+            both = pairs.join(left, "a").join(right, "b").select("a", "b", *(f"{c}_{x}" for c in columns for x in "ab"))
+            pairs = written(both.mapInArrow(check, "a long, b long"), f"{check.__name__.strip('_')}-{step}")
+        found = pairs
         links = found if links is None else links.union(found)
         names = connected_components(links, f"{folder}/components-{step}")
         # Pivots have met all of their bucket; buckets within one group are done.
