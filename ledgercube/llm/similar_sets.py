@@ -216,8 +216,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rarest = (
         hits.groupBy("set_id", "band").agg(F.array_sort(F.collect_list(F.struct("n", "segment"))).alias("found"))
         .join(needs, ["set_id", "band"]).where("size(found) >= least")
-        .select("set_id", F.explode(F.expr("slice(found, 1, size(found) - least + 1)")).alias("x"))
-        .select("set_id", F.col("x.segment").alias("segment"))
+        .select("set_id", F.expr("aggregate(found, 0L, (sum, x) -> sum + x.n)").alias("weight"),
+                F.explode(F.expr("slice(found, 1, size(found) - least + 1)")).alias("x"))
+        .select("set_id", "weight", F.col("x.segment").alias("segment"))
     )
     members = written(rarest, "members")
     # Buckets with the same members need only be looked at once.
@@ -236,11 +237,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     step = 0
     while buckets.limit(1).count():
         step += 1
-        # The smallest member; later the smallest of each of ever more hash classes.
+        # The member whose segments most others have, as an original among its edited
+        # copies; later the first by that measure of each of ever more hash classes.
         classes = MORE_PIVOTS ** (step - 1)
         chosen = written(
             buckets.groupBy("segment", F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(classes)).alias("class"))
-            .agg(F.min("set_id").alias("pivot")).drop("class"), f"pivots-{step}",
+            .agg(F.max(F.struct("weight", "set_id")).alias("first")).select("segment", F.col("first.set_id").alias("pivot")), f"pivots-{step}",
         )
         pairs = buckets.join(chosen, "segment").where("set_id <> pivot").select(
             F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
@@ -257,10 +259,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         links = found if links is None else links.union(found)
         names = connected_components(links, f"{folder}/components-{step}")
         # Pivots have met all of their bucket; buckets within one group are done.
-        rest = buckets.select("segment", "set_id").join(
+        rest = buckets.select("segment", "set_id", "weight").join(
             chosen.withColumnRenamed("pivot", "set_id"), ["segment", "set_id"], "left_anti")
         rest = rest.join(names.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            "segment", "set_id", F.coalesce("component", "set_id").alias("name"))
+            "segment", "set_id", "weight", F.coalesce("component", "set_id").alias("name"))
         rest = written(rest, f"rest-{step}")
         split = rest.groupBy("segment").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
         buckets = written(rest.join(written(split.select("segment"), f"split-{step}"), "segment"), f"members-{step}")
