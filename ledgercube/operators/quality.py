@@ -63,24 +63,25 @@ class ReportBalanceError(AssertionError):
     """A grouping set of a subtotal report does not carry the data's totals."""
 
 
-def check_report_totals(report: DataFrame, invoices: DataFrame, tiers: DataFrame, how: str = "full") -> DataFrame:
+def check_report_totals(report: DataFrame, invoices: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per grouping id: report rows, total of each status sum, and ``ok``
     when the totals equal those of the joined data.
 
-    The joined totals are computed from the reduced join (the invoice sums
-    times the tier copies they meet).  Only one row per grouping set reaches
+    The joined totals come straight from the invoices, each times the tier rows
+    of its counterparty, and share no code with the report.  Only one row per grouping set reaches
     the driver; a set that does not balance raises ``ReportBalanceError``.
     """
-    from ledgercube.plans.report import ReportSpec, reduced_join
-
-    joined = reduced_join(invoices, tiers, ReportSpec(how=how))
-    copies = F.coalesce(F.col("__copies"), F.lit(1))
-    # One job: the per-set totals and the joined totals (as grouping id -1)
-    # share the invoice and tier scans.
+    copies = tiers.groupBy(F.col("counter_party").alias("__key")).agg(F.count(F.lit(1)).alias("__copies"))
+    joined = invoices.join(copies, F.col("counter_party").eqNullSafe(F.col("__key")), "left")
+    # One job: the joined totals count as grouping id -1.
     totals = joined.agg(
         F.lit(-1).cast("bigint").alias("grouping_id"),
         F.lit(0).cast("bigint").alias("report_rows"),
-        *[F.coalesce(F.sum(F.col(m) * copies), F.lit(0)).alias(f"{m}_total") for m in STATUS_MEASURES],
+        *[
+            F.coalesce(F.sum(F.when(F.col("status") == status, F.col("value") * F.coalesce("__copies", F.lit(1)))), F.lit(0))
+            .alias(f"{m}_total")
+            for m, status in STATUS_MEASURES.items()
+        ],
     )
     per_set = report.groupBy("grouping_id").agg(
         F.count(F.lit(1)).alias("report_rows"),

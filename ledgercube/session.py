@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,19 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
     )
 
 
+def configured_session(master: str | None = None) -> SparkSession:
+    """The session as submitted or configured; a local one only where neither
+    ``master`` nor any configuration names a master."""
+    if master:
+        return SparkSession.builder.master(master).getOrCreate()
+    try:
+        return SparkSession.builder.getOrCreate()
+    except PySparkRuntimeError as error:
+        if error.getCondition() != "MASTER_URL_NOT_SET":
+            raise
+        return local_session()
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, from ``spark.checkpoint.dir``.
 

@@ -145,21 +145,17 @@ def roles_with_status(files: DataFrame) -> DataFrame:
     return roles.join(status, "batch")
 
 
-def require_complete_roles(roles: DataFrame, shown: int = 20) -> None:
-    """Raise ``BatchRoleError`` naming files and widths of incomplete batches."""
-    bad = batch_roles(roles).where(~F.col("ok")).select("batch", "reason")
-    examples = bad.take(shown)
-    if not examples:
+def require_complete_roles(roles: DataFrame) -> None:
+    """Raise ``BatchRoleError`` naming the files and widths of a batch whose
+    roles are missing or repeated, and how many such batches there are;
+    ``batch_roles`` lists them all."""
+    bad = batch_roles(roles).where(~F.col("ok"))
+    count, first = bad.agg(F.count("*"), F.min(F.struct("batch", "reason"))).first()
+    if not count:
         return
-    files = (
-        roles.join(bad, "batch", "left_semi")
-        .select("batch", "path", "width")
-        .orderBy("batch", "path")
-        .take(shown)
-    )
+    files = roles.where(F.col("batch").eqNullSafe(F.lit(first.batch))).select("path", "width").orderBy("path").collect()
     listing = "; ".join(f"{f.path} (width {f.width})" for f in files)
-    reasons = "; ".join(f"{b.batch}: {b.reason}" for b in examples)
-    raise BatchRoleError(f"file roles missing or repeated: {reasons}. Files: {listing}")
+    raise BatchRoleError(f"file roles missing or repeated in {count} batches; {first.batch}: {first.reason}. Files: {listing}")
 
 
 def invoice_csv_schema() -> str:

@@ -34,24 +34,6 @@ INVOICE_COLUMNS = [f.name for f in INVOICE_SCHEMA.fields]
 TIER_COLUMNS = [f.name for f in TIER_SCHEMA.fields]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when a scan yields fewer splits.
-
-    A small file that is one Parquet row group scans as one task; text
-    parsing after it would then run on one core.  Round-robin repartitioning
-    fixes that at the price of one shuffle, so it happens only when the scan
-    has fewer partitions than the default parallelism (never for large
-    inputs, whose scans are already split).
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD layer (Spark Connect) leave the plan as is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -24,13 +24,13 @@ def test_sample_sorted_report_is_in_report_order(spark):
     report = rpt.sorted_report(invoices_df(spark), tiers_df(spark))
     got = [tuple(r)[:-1] for r in report.orderBy("position").collect()]
     assert got == report_rows()
-    assert [r.position for r in report.orderBy("position").collect()] == list(range(1, 46))
+    assert [r.position for r in report.orderBy("position").collect()] == list(range(1, len(got) + 1))
 
 
 def test_sums_balance_in_every_grouping_set(spark):
     report = rpt.subtotal_report(invoices_df(spark), tiers_df(spark), with_grouping_id=True)
     totals = report.groupBy("grouping_id").agg(F.sum("sum_arap"), F.sum("sum_accr")).collect()
-    assert len(totals) == 7 and {(r[1], r[2]) for r in totals} == {(1250, 512)}
+    assert len(totals) == 7 and {(r[1], r[2]) for r in totals} == {(446, 452)}
     assert 7 not in {r.grouping_id for r in totals}
 
 
@@ -130,7 +130,7 @@ def test_empty_inputs_give_empty_report(spark):
 
 def test_no_invoices_full_outer_gives_zero_measures(spark):
     report = rows(rpt.subtotal_report(invoices_df(spark).limit(0), tiers_df(spark)))
-    assert len(report) == 37 and all(r[3:] == (0, 0, 0) for r in report)
+    assert len(report) == 25 and all(r[3:] == (0, 0, 0) for r in report)
 
 
 def test_dimension_choice_gives_all_non_empty_groupings(spark):
@@ -169,11 +169,12 @@ def test_duplicate_tier_row_fans_out_and_doubles_sums(spark):
     from ledgercube.operators.joins import join_null_safe
     from tests.samples import SAMPLE_TIERS
 
-    tiers = tiers_df(spark, SAMPLE_TIERS + "\nC1,1")
-    assert join_null_safe(invoices_df(spark), tiers, "counter_party", "full").count() == 21
+    tiers = tiers_df(spark, SAMPLE_TIERS + "\nK7,1")
+    # 15 invoices, and those 5 with K7 once more.
+    assert join_null_safe(invoices_df(spark), tiers, "counter_party", "full").count() == 20
     report = {tuple(r)[:3]: tuple(r)[3:] for r in rpt.subtotal_report(invoices_df(spark), tiers).collect()}
-    assert report[("L1", "C1", "1")] == (3, 80, 0)
-    assert report[("Total", "C1", "Total")] == (3, 80, 0)
+    assert report[("North", "K7", "1")] == (5, 400, 620)
+    assert report[("Total", "K7", "Total")] == (5, 488, 644)
 
 
 def test_hyphens_and_negative_tiers_keep_their_labels(spark):

@@ -39,7 +39,7 @@ def test_stream_with_restarts_and_compaction_equals_the_batch_report(spark, tmp_
     q = feed_report.start_feed_report(spark, landing, tiers, out, checkpoint, snapshot=False, compact_every=2)
     q.awaitTermination()
     report = {tuple(r)[:3]: tuple(r)[3:] for r in feed_report.current_report(spark, out, tiers).collect()}
-    assert report[("L1", "C1", "1")] == (3, 50, 0)
+    assert report[("North", "K7", "1")] == (5, 200, 620)
     assert rpt.REPORT_COLUMNS == feed_report.current_report(spark, out, tiers).columns
 
 
