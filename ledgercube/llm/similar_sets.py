@@ -11,9 +11,11 @@ sets that merely share a common passage.  Small sets, and those whose shingles
 fall into too few segments, use each shingle as a segment.
 
 Equal sets count as one.  A bucket of sets with an equal segment is never
-expanded into pairs: its members are compared with a few of their number, and
-again with others only while they are not known to be connected.  No link that
-connects two groups is lost.
+expanded into pairs.  Its members are first compared with one of them, which
+leaves out those that become connected to it, and so on while that removes many.
+What is still apart is compared by sketches in blocks of bounded size, which
+yield only the few pairs that may be links.  No link that connects two groups is
+lost.
 
 Null and empty texts have no shingles and stay alone.  Sets are told apart by a
 64-bit hash.
@@ -39,9 +41,11 @@ SHARED, OF = 75, 100
 SMALL = 64
 #: Segments per shingle of a band's smallest set.
 DENSITY = 0.85
-#: A bucket's members are first compared with one of them, then with this many
-#: times more in each step.
-MORE_PIVOTS = 8
+#: Members are compared with one of their bucket as long as that connects at
+#: least this share of them.
+WORTHWHILE = 0.1
+#: Bytes of sketches in a block, and of sketches compared at once.
+BLOCK_BYTES, COMPARED_BYTES = 1 << 16, 1 << 24
 
 
 def sets_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -59,7 +63,9 @@ def set_id(tokens: np.ndarray) -> int:
 def allowed_differences(size: int, partner: int | None = None) -> int:
     """The most shingles in which a set differs from a similar one of size
     ``partner``, or of any size."""
-    return (OF - SHARED) * (size + (partner or size * OF // SHARED)) // (OF + SHARED)
+    if partner is None:
+        partner = size * OF // SHARED
+    return (OF - SHARED) * (size + partner) // (OF + SHARED)
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
@@ -177,6 +183,33 @@ def _may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _folded(sketches: pa.Array, cells: int) -> np.ndarray:
+    found = [np.frombuffer(x.as_buffer(), np.uint8) for x in sketches]
+    return np.stack([x.reshape(-1, cells).sum(0, dtype=np.uint8) for x in found])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs between two blocks that are not connected and, by their
+    sketches, may be similar."""
+    for batch in batches:
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for left, right in zip(batch.column("left"), batch.column("right")):
+            sides = [left.values, right.values]
+            ids, names, sizes = ([np.asarray(x.field(c)) for x in sides] for c in ("set_id", "name", "size"))
+            cells = min(len(s.as_buffer()) for x in sides for s in x.field("sketch"))
+            p, q = (_folded(x.field("sketch"), cells) for x in sides)
+            rows = max(1, COMPARED_BYTES // q.size)
+            for start in range(0, len(p), rows):
+                part = slice(start, start + rows)
+                apart = (names[0][part, None] != names[1]) & (
+                    (p[part, None] != q).sum(2) <= allowed_differences(sizes[0][part, None], sizes[1]))
+                x, y = np.nonzero(apart)
+                a.append(ids[0][part][x])
+                b.append(ids[1][y])
+        a, b = np.concatenate(a), np.concatenate(b)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b, x, y = (batch.column(i) for i in range(4))
@@ -233,39 +266,57 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         texts.join(wanted.select("doc_id"), "doc_id").select("text").mapInArrow(_tokens, "set_id long, tokens binary, sketch binary, size long")
         .dropDuplicates(["set_id"]), "sets",
     )
-    links = names = None
-    step = 0
-    while buckets.limit(1).count():
+    def checked(pairs: DataFrame, check, columns: tuple[str, ...], name: str) -> DataFrame:
+        left, right = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+        both = pairs.join(left, "a").join(right, "b").select("a", "b", *(f"{c}_{x}" for c in columns for x in "ab"))
+        return written(both.mapInArrow(check, "a long, b long"), name)
+
+    def named(members: DataFrame, names: DataFrame) -> DataFrame:
+        return members.join(names.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+            *members.columns, F.coalesce("component", "set_id").alias("name"))
+
+    def beside(members: DataFrame, pivots: DataFrame) -> DataFrame:
+        """Members with whether they are connected to their bucket's pivot."""
+        heads = members.join(pivots.withColumnRenamed("pivot", "set_id"), ["segment", "set_id"]).select(
+            "segment", F.col("name").alias("head"))
+        return members.join(heads, "segment").withColumn("outside", F.col("name") != F.col("head")).drop("head")
+
+    links = names = first = None
+    step, apart, before, left = 0, buckets, None, buckets.count()
+    while left and (before is None or left <= (1 - WORTHWHILE) * before):
         step += 1
-        # The member whose segments most others have, as an original among its edited
-        # copies; later the first by that measure of each of ever more hash classes.
-        classes = MORE_PIVOTS ** (step - 1)
-        chosen = written(
-            buckets.groupBy("segment", F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(classes)).alias("class"))
-            .agg(F.max(F.struct("weight", "set_id")).alias("first")).select("segment", F.col("first.set_id").alias("pivot")), f"pivots-{step}",
-        )
-        pairs = buckets.join(chosen, "segment").where("set_id <> pivot").select(
+        # The member whose segments most others have, as an original among its edited copies.
+        pivots = written(apart.groupBy("segment").agg(F.max(F.struct("weight", "set_id")).alias("first")).select(
+            "segment", F.col("first.set_id").alias("pivot")), f"pivots-{step}")
+        first = first or pivots
+        pairs = apart.join(pivots, "segment").where("set_id <> pivot").select(
             F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
-        if names is not None:  # what is connected already needs no comparison
-            named = names.withColumnRenamed("id", "a").withColumnRenamed("component", "name_a")
-            other = names.withColumnRenamed("id", "b").withColumnRenamed("component", "name_b")
-            pairs = pairs.join(named, "a", "left").join(other, "b", "left").where(
-                "coalesce(name_a, a) <> coalesce(name_b, b)").select("a", "b")
-        for check, columns in ((_may_be_similar, ("sketch", "size")), (_verify, ("tokens",))):
-            left, right = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
-            both = pairs.join(left, "a").join(right, "b").select("a", "b", *(f"{c}_{x}" for c in columns for x in "ab"))
-            pairs = written(both.mapInArrow(check, "a long, b long"), f"{check.__name__.strip('_')}-{step}")
-        found = pairs
+        found = checked(pairs, _may_be_similar, ("sketch", "size"), f"candidates-{step}")
+        found = checked(found, _verify, ("tokens",), f"links-{step}")
         links = found if links is None else links.union(found)
         names = connected_components(links, f"{folder}/components-{step}")
-        # Pivots have met all of their bucket; buckets within one group are done.
-        rest = buckets.select("segment", "set_id", "weight").join(
-            chosen.withColumnRenamed("pivot", "set_id"), ["segment", "set_id"], "left_anti")
-        rest = rest.join(names.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            "segment", "set_id", "weight", F.coalesce("component", "set_id").alias("name"))
-        rest = written(rest, f"rest-{step}")
-        split = rest.groupBy("segment").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low <> high")
-        buckets = written(rest.join(written(split.select("segment"), f"split-{step}"), "segment"), f"members-{step}")
+        rest = beside(named(apart.select("segment", "set_id", "weight"), names), pivots)
+        apart = written(rest.where("outside").drop("outside", "name"), f"apart-{step}")
+        before, left = left, apart.count()
+    if left:
+        # Similar sets are of the same or of neighbouring size classes.
+        group = ["segment", "class", "outside"]
+        members = beside(named(buckets.select("segment", "set_id"), names), first).join(
+            apart.select("segment").distinct(), "segment", "left_semi"
+        ).join(sets.select("set_id", "size", "sketch"), "set_id").withColumn(
+            "class", F.floor(F.log("size") / float(np.log(1.001 * OF / SHARED))))
+        members = written(members, "apart")
+        blocks = members.groupBy(group).agg(F.ceil(F.sum(F.length("sketch")) / BLOCK_BYTES).alias("blocks"))
+        blocks = members.join(blocks, group).groupBy(*group, F.expr("pmod(xxhash64(set_id), blocks)").alias("block")).agg(
+            F.collect_list(F.struct("set_id", "name", "size", "sketch")).alias("members"))
+        blocks = written(blocks, "blocks")
+        p, q = blocks.alias("p"), blocks.alias("q")
+        both = p.join(q, F.expr("""p.segment = q.segment and (p.outside or q.outside) and (q.class = p.class + 1
+            or q.class = p.class and struct(p.outside, p.block) <= struct(q.outside, q.block))"""))
+        pairs = both.select(F.col("p.members").alias("left"), F.col("q.members").alias("right")).mapInArrow(
+            _compare_blocks, "a long, b long").distinct()
+        links = links.union(checked(written(pairs, "candidates"), _verify, ("tokens",), "links"))
+        names = connected_components(links, f"{folder}/components")
 
     if names is None:
         grouped = described.withColumn("component", F.col("set_id"))
