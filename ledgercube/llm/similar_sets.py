@@ -298,11 +298,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         rest = beside(named(apart.select("segment", "set_id", "weight"), names), pivots)
         apart = written(rest.where("outside").drop("outside", "name"), f"apart-{step}")
         before, left = left, apart.count()
-    if left:
-        # Similar sets are of the same or of neighbouring size classes.
+    if names is not None:
+        # Also between groups that different pivots gathered.  Similar sets are of the same or of neighbouring size classes.
         group = ["segment", "class", "outside"]
-        members = beside(named(buckets.select("segment", "set_id"), names), first).join(
-            apart.select("segment").distinct(), "segment", "left_semi"
+        members = written(beside(named(buckets.select("segment", "set_id"), names), first), "beside")
+        members = members.join(
+            members.where("outside").select("segment").distinct(), "segment", "left_semi"
         ).join(sets.select("set_id", "size", "sketch"), "set_id").withColumn(
             "class", F.floor(F.log("size") / float(np.log(1.001 * OF / SHARED))))
         members = written(members, "apart")

@@ -25,7 +25,8 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, score long")
 
 
-def test_similar_groups_equal_brute_force(spark):
+def test_similar_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK_BYTES", 1000)  # several blocks a bucket
     rng = random.Random(2)
     texts = [None, "", " \n ", "one two", "One  two", "one two three four five six", "a " * 5000]
     for size in (8, 30, 90, 300):
@@ -35,6 +36,11 @@ def test_similar_groups_equal_brute_force(spark):
             for i in rng.sample(range(size), edits):
                 copy[i] = "new" + str(rng.random())
             texts.append(" ".join(copy))
+    # A common passage with tails of its own: some are links, in chains, many are not.
+    passage = sentence(rng, 60)
+    for _ in range(12):
+        tail = sentence(rng, 40).split()
+        texts += [" ".join([passage, *tail[:words]]) for words in (rng.randint(5, 20), 28, 40)]
 
     def shingles(text):
         w = "".join(c.lower() if c.isascii() else c for c in text or "").split()
