@@ -1,9 +1,10 @@
 """Find benchmark items in training documents, edited copies included.
 
 Runs of three words that a document shares with the benchmark mark a passage.
-The rarest of each item's runs join passages to items, and Smith-Waterman
-alignment of the words scores each pair: the share of the greatest score that
-an exact copy of the item would reach.
+Two shared runs join a passage to an item, however common they are, and
+Smith-Waterman alignment of the words scores each pair: the share of the
+greatest score that an exact copy of the item would reach.  Pairs with too few
+words in common to reach ``LEAST`` are not aligned.
 
 Which runs the benchmark has reaches the tasks as a bitmap of fixed size, so a
 larger benchmark only lets more passages through to the join.  Null and empty
@@ -90,7 +91,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores, ends = [], []
         for a, b in zip(batch.column("words"), batch.column("item_words")):
-            score, end = alignment(np.asarray(a.values), np.asarray(b.values))
+            a_words, b_words = np.asarray(a.values), np.asarray(b.values)
+            possible = np.isin(b_words, a_words).sum() >= LEAST * len(b_words)
+            score, end = alignment(a_words, b_words) if possible else (0, 0)
             scores.append(score / (MATCH * len(b.values)))
             ends.append(end)
         yield pa.RecordBatch.from_arrays(
@@ -107,7 +110,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").mapInArrow(
         _items, "item_id long, item_words array<bigint>, seeds array<bigint>").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
+    items.select("item_id", F.explode("seeds").alias("seed")).distinct().write.parquet(f"{folder}/seeds")
+    seeds = spark.read.parquet(f"{folder}/seeds")
     bitmap = np.zeros(1 << BITS, bool)
     bitmap[[r[0] for r in seeds.select(F.col("seed").bitwiseAND((1 << BITS) - 1)).distinct().collect()]] = True
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -115,14 +119,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
 
-    # An item's rarest half of runs, all of equal rarity included.
     found = passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    ranked = seeds.join(found.groupBy("seed").agg(F.count("*").alias("n")), "seed").groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("n", "seed"))).alias("by_rarity"))
-    rare = ranked.select("item_id", F.explode(F.expr(
-        "filter(by_rarity, x -> x.n <= by_rarity[cast(size(by_rarity) / 2 as int)].n)")).alias("x")).select("item_id", "x.seed")
-    rare.write.parquet(f"{folder}/rare")
-    pairs = found.join(spark.read.parquet(f"{folder}/rare"), "seed").groupBy("doc_id", "start", "item_id").agg(
+    pairs = found.join(seeds, "seed").groupBy("doc_id", "start", "item_id").agg(
         F.count("*").alias("shared")).where("shared > 1")
     both = pairs.join(passages.select("doc_id", "start", "words").dropDuplicates(["doc_id", "start"]), ["doc_id", "start"]).join(
         items.select("item_id", "item_words"), "item_id")

@@ -68,6 +68,17 @@ def test_edited_benchmark_items_are_found_and_others_left_alone(spark):
     assert found == {(3, 0), (4, 1), (5, 2)}
 
 
+def test_partial_copies_of_an_item_are_found_beside_an_exact_one(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, 40).split() for _ in range(2)]
+    edited = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(items[0])]
+    copies = [items[0], edited, items[1], items[1][:18]]
+    texts = [f"{sentence(rng, 50)} {' '.join(words)} {sentence(rng, 50)}" for words in copies]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, texts), bench).collect()}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_shared_passages_are_found_with_their_places(spark):
     rng = random.Random(4)
     shared = sentence(rng, 80).split()
