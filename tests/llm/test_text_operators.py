@@ -90,6 +90,42 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert rows[0].start_word == 0 and rows[0].other_start == 120 and rows[0].likeness > 0.9
 
 
+def test_passages_are_found_though_their_parts_came_first_elsewhere(spark):
+    rng = random.Random(9)
+    texts, wanted = [], set()
+    for _ in range(20):
+        shared = sentence(rng, 60).split()
+        parts = [shared[:40], shared[20:], shared, shared]
+        texts += [f"{sentence(rng, 30)} {' '.join(part)} {sentence(rng, 30)}" for part in parts]
+        wanted.add((len(texts) - 1, len(texts) - 2))
+    rows = passages.shared_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in rows} == wanted
+
+
+def test_edited_passages_of_little_more_than_the_least_length_are_found(spark):
+    rng = random.Random(10)
+    texts, lengths = [], []
+    for size in (52, 60, 80):
+        for every in (12, 20):
+            for _ in range(20):
+                shared, shift = sentence(rng, size).split(), rng.randrange(2, every - 2)
+                edited = [f"new{rng.random()}" if i % every == shift else word for i, word in enumerate(shared)]
+                texts += [f"{sentence(rng, 40)} {' '.join(words)} {sentence(rng, 40)}" for words in (shared, edited)]
+                lengths.append(size)
+    rows = passages.shared_passages(documents(spark, texts)).where("doc_id = other_id + 1").collect()
+    found = {r.doc_id // 2 for r in rows if r.start_word <= 42 and r.end_word >= 38 + lengths[r.doc_id // 2]}
+    assert len(found) >= 0.95 * len(lengths)
+
+
+def test_a_passage_held_twice_is_reported_twice(spark):
+    rng = random.Random(11)
+    shared = sentence(rng, 70)
+    a, b, c, d, e = (sentence(rng, 90) for _ in range(5))
+    texts = [f"{a} {shared} {b}", f"{c} {shared} {d} {shared} {e}"]
+    rows = passages.shared_passages(documents(spark, texts)).collect()
+    assert sorted((r.start_word, r.end_word) for r in rows) == [(90, 160), (250, 320)]
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     import sentencepiece
 
