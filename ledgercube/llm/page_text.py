@@ -1,23 +1,21 @@
 """Extract the main text of web pages with templates deduced per host.
 
-Pages of one host are filled from a template.  Its tokens, the opening tags with
-all that encloses them, stand in the pages equally often, so tokens are grouped
-by how often each page has them: equivalence classes.  Classes that most pages
-of the host have, and whose tokens lie within tokens of such classes, form the
-template; what stands between its tokens are slots, which hold the pages' own
-text.  A text that nearly every page has in the same slot is part of the
-template too.
+Pages of one host are filled from a template: the containers that at least half
+of its pages have, and the texts that as many have in the same slot, the path of
+enclosing containers.  What else stands in the slots is the pages' own text.
+Pages with the same text count once, so that copies are no template.
 
 Slots in menus, headers, footers, sidebars, notices, adverts, forms and comments
-are left out; if the template has an article, only slots within it count.  Null
-and empty pages have no text.
+are left out; if the template has an article, only slots within it count.  What
+encloses the page's first article is never left out for its class, id or role,
+which may tell of a sidebar within.  Null and empty pages have no text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +39,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Elements that are never beside the main text for their class, id or role.
+WHOLE = frozenset("html body main article".split())
 ASIDE = frozenset("head nav header footer aside form dialog button".split())
 #: Words in a class, id or role that mark a part beside the main text.
 ASIDE_NAMES = frozenset(
@@ -48,7 +48,7 @@ ASIDE_NAMES = frozenset(
     "disclaimer footer header menu modal nav navbar navigation newsletter notice pagination popup promo related replies search "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: The share of a host's pages that a class, or a text of the template, needs,
+#: The share of a host's pages that a container or text of the template needs,
 #: and the pages needed to tell a repeated text from the pages' own.
 MOST, LEAST_PAGES = 0.5, 5
 
@@ -88,10 +88,26 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     yield from flush()
 
 
-def is_aside(slot: str) -> bool:
-    return any(
-        part.split(".")[0] in ASIDE or not ASIDE_NAMES.isdisjoint(part.split(".")[1:]) for part in slot.split("/") if part
-    )
+def article_path(slots: Iterable[str]) -> list[str]:
+    """The containers down to the page's first article, or else its main part."""
+    paths = [slot.split("/") for slot in slots]
+    for name in ("article", "main"):
+        for path in paths:
+            names = [part.split(".")[0] for part in path]
+            if name in names:
+                return path[: names.index(name) + 1]
+    return []
+
+
+def is_aside(slot: str, article: list[str]) -> bool:
+    """Whether a slot is beside the main text; ``article`` is the page's ``article_path``."""
+    encloses = True
+    for i, part in enumerate(slot.split("/")):
+        name, *words = part.split(".")
+        encloses = encloses and article[i : i + 1] == [part]
+        if name in ASIDE or not (encloses or name in WHOLE or ASIDE_NAMES.isdisjoint(words)):
+            return True
+    return False
 
 
 def in_article(slot: str) -> bool:
@@ -108,40 +124,41 @@ def text_token(slot: str, text: str) -> str:
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
-        for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-            count: dict[str, int] = {}
-            for slot, found in blocks(text or ""):
+        for host, text in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
+            tokens: set[str] = set()
+            found = list(blocks(text or ""))
+            article = article_path(slot for slot, _ in found)
+            own = [(slot, words) for slot, words in found if not is_aside(slot, article)]
+            for slot, _ in found:
                 parts = slot.split("/")
-                for token in {"/".join(parts[: i + 1]) for i in range(len(parts))}:
-                    count[token] = count.get(token, 0) + 1
-                if not in_article(slot) and not is_aside(slot):
-                    token = text_token(slot, found)
-                    count[token] = count.get(token, 0) + 1
-            rows += [(host, page, token, n) for token, n in count.items()]
-        types = [pa.string(), pa.int64(), pa.string(), pa.int64()]
+                tokens.update("/".join(parts[: i + 1]) for i in range(len(parts)))
+            tokens.update(text_token(slot, words) for slot, words in own if not in_article(slot))
+            page = text_token("", "\n".join(words for _, words in own))
+            rows += [(host, page, token) for token in ("", *tokens - {""})]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["host", "page", "token", "n"])
+            [pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["host", "page", "token"])
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """host and template, its tokens; ``pages`` has host, page (a number of the
-    page's own) and html."""
-    tokens = pages.mapInArrow(_tokens, "host string, page long, token string, n long")
-    # What a token's counts over all pages come to tells its class.
-    vectors = tokens.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.expr("bit_xor(xxhash64(page, n))").alias("vector"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("of"))
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_set("token").alias("tokens"))
-    return classes.join(sizes, "host").where(F.col("pages") >= MOST * F.col("of")).select(
-        "host", F.explode("tokens").alias("token"), (F.col("of") >= LEAST_PAGES).alias("sure")
-    ).where("sure or not contains(token, '#')").groupBy("host").agg(F.collect_set("token").alias("template"))
+def templates(pages: DataFrame, folder: str) -> DataFrame:
+    """host and template, its tokens; ``pages`` has host and html, and ``folder``
+    takes the counts."""
+    pages.mapInArrow(_tokens, "host string, page string, token string").groupBy("host", "token").agg(
+        F.count_distinct("page").alias("pages")).write.parquet(f"{folder}/counts")
+    counts = pages.sparkSession.read.parquet(f"{folder}/counts")
+    # Every page has the empty token, so its count is the number of pages.
+    sizes = counts.where("token = ''").select("host", F.col("pages").alias("of"))
+    return counts.join(sizes, "host").where(
+        (F.col("pages") >= MOST * F.col("of")) & ((F.col("of") >= LEAST_PAGES) | ~F.col("token").contains("#"))
+    ).groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def main_text(page: str, template: set[str]) -> str:
     """The text of the slots that hold the page's own main text."""
+    found = list(blocks(page))
+    article = article_path(slot for slot, _ in found)
     own = [
-        (slot, text) for slot, text in blocks(page)
-        if not is_aside(slot) and (in_article(slot) or text_token(slot, text) not in template)
+        (slot, text) for slot, text in found
+        if not is_aside(slot, article) and (in_article(slot) or text_token(slot, text) not in template)
     ]
     if any(map(in_article, template)) and any(in_article(slot) for slot, _ in own):
         own = [(slot, text) for slot, text in own if in_article(slot)]
@@ -164,7 +181,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "templates")
     hosted = pages.select(
         "page_id", "url", "html", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)).alias("host"))
-    templates(hosted.select("host", F.xxhash64("page_id", "url").alias("page"), "html")).write.parquet(f"{folder}/templates")
+    templates(hosted.select("host", "html"), folder).write.parquet(f"{folder}/templates")
     found = hosted.join(spark.read.parquet(f"{folder}/templates"), "host", "left")
     texts = found.select("page_id", "url", "html", "template").mapInArrow(
         _extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")

@@ -191,3 +191,19 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & B\n\none twothree four\n\nfive < 6"
     assert (got[2], got[3], got[4]) == ("", "", "no markup")
     assert [got[10 + i] for i in range(8)] == [f"own {i}" for i in range(8)]
+
+
+def test_wrappers_named_after_a_sidebar_keep_their_text():
+    for page in (
+        "<body class='has-sidebar'><p>own</p><div class='sidebar'>x</div></body>",
+        "<body><div class='content with-sidebar'><article><p>own</p></article><div class='sidebar'>x</div></div></body>",
+        "<main><article class='post comments-open'>own<div class='comments'><article>x</article></div></article></main>",
+    ):
+        assert page_text.main_text(page, set()) == "own"
+
+
+def test_copies_of_a_page_are_not_a_template(spark):
+    pages = ["the copied text"] * 6 + [f"own {i}" for i in range(5)]
+    rows = [(i, f"http://h/{i}", f"<body><div>On each page</div><p>{text}</p></body>") for i, text in enumerate(pages)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(got)] == pages
