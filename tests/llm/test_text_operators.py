@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ledgercube.llm import decontaminate, language, page_text, passages, pieces, similar_sets, toxicity
 
 SYLLABLES = {"xx": "ba ko lu mi ne po ra su ti vo".split(), "yy": "zhe grü önt schta pfli krä wöl dunk".split()}
@@ -207,3 +208,12 @@ def test_copies_of_a_page_are_not_a_template(spark):
     rows = [(i, f"http://h/{i}", f"<body><div>On each page</div><p>{text}</p></body>") for i, text in enumerate(pages)]
     got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in sorted(got)] == pages
+
+
+def test_documents_without_an_id_and_other_texts_of_an_id_are_kept(spark):
+    rng = random.Random(12)
+    a, b, c = (sentence(rng, 30) for _ in range(3))
+    rows = [(None, a), (None, a), (1, b), (1, b), (1, c), (2, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, a), (1, b), (1, c)])
