@@ -17,6 +17,7 @@ from ledgercube.llm import (
     page_text,
     passages,
     personal_data,
+    phrases,
     pieces,
     similar_sets,
     toxicity,
@@ -98,3 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two and three words in each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))

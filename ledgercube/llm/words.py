@@ -72,20 +72,30 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.A
         row = end
 
 
-def hash_words(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, in order, and the number of the first word of
-    each text (one more than there are texts)."""
-    lower, is_word = lower_table(blanks)
+def word_bounds(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and ends in the bytes of all texts."""
     raw, at = text_bytes(texts)
-    inside = np.concatenate([[False], is_word[raw], [False]])
+    inside = np.concatenate([[False], lower_table(blanks)[1][raw], [False]])
     first = np.zeros(len(raw) + 1, bool)
     first[at[:-1]] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | np.append(first[:-1], True)))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTES[lower[raw]] * _power(_BASE, len(raw)), out=sums[1:])
-    back = _power(pow(_BASE, -1, 2**64), len(raw) + 1)
-    return mix((sums[ends] - sums[starts]) * back[starts]), np.searchsorted(starts, at)
+    return starts, np.flatnonzero(inside[:-1] & (~inside[1:] | np.append(first[:-1], True)))
+
+
+def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash spans of a sequence of codes by the prefix sums of one polynomial."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_BASE, len(codes)), out=sums[1:])
+    back = _power(pow(_BASE, -1, 2**64), len(codes) + 1)
+    return mix((sums[ends] - sums[starts]) * back[starts])
+
+
+def hash_words(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, in order, and the number of the first word of
+    each text (one more than there are texts)."""
+    raw, at = text_bytes(texts)
+    starts, ends = word_bounds(texts, blanks)
+    return hash_spans(_BYTES[lower_table(blanks)[0][raw]], starts, ends), np.searchsorted(starts, at)
 
 
 def shingles(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
