@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercube.llm import (
+    byte_pairs,
     decontaminate,
     language,
+    lexical_search,
     page_text,
     passages,
     personal_data,
@@ -104,3 +106,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two and three words in each language."""
     return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def token_encoding(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the bytes that they give back;
+    by default in ``byte_bpe_multi_50k.tiktoken`` of the folder TOKENIZER_DIR."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode_documents(docs, byte_pairs.BytePairs.load(vocabulary))
+    return encoded.select(
+        "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
