@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgercube.functions.fields import render_line
 from ledgercube.jobs import tables
@@ -73,12 +72,12 @@ def format_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_lines(tables.subtotal_report_left(spark, data_dir))
 
 
-TEXT_SINK_ROUNDTRIP_SQL = FORMAT_LINES_SQL
+TEXT_SINK_ROUNDTRIP_SQL = f"SELECT unnest(string_split(line, chr(10))) AS line FROM ({FORMAT_LINES_SQL})"
 
 
 def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left-join report written as exactly one text file under the fixed
     comma-space header, then its lines read back."""
     out = new_work_dir(spark, "report-text")
-    write_text_lines(format_lines(spark, data_dir), out, TEXT_REPORT_HEADER, single_file=True)
-    return read_text_lines(spark, out).select(F.col("line"))
+    write_text_lines(format_lines(spark, data_dir), out, TEXT_REPORT_HEADER)
+    return read_text_lines(spark, out)

@@ -53,7 +53,7 @@ def scratch_root(spark: SparkSession) -> str:
     a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -61,7 +61,6 @@ def scratch_root(spark: SparkSession) -> str:
                 "intermediate tables survive the loss of an executor"
             )
         root = tempfile.mkdtemp(prefix="ledgercube-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -6,16 +6,20 @@ records; the width of its header (record 1, split at every comma) gives its
 role: 6 fields is the invoice file, 2 the tier file, anything else is ignored.
 A batch needs exactly one file of each role.
 
-Each file is one row, exploded into records inside the task that holds it, so
-work spreads across files and batches; per-batch facts are grouped aggregates
-joined back, never a gathering of a batch into one place.
+In such a table each file is one row, exploded into records inside the task that
+holds it.  ``read_drop_records`` reads files from storage in splits instead, so
+many tasks share one large file.  Both give ``DropRecords``, which the reports
+are made from.  Per-batch facts are grouped aggregates joined back, never a
+gathering of a batch into one place.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercube.functions.fields import split_fields
@@ -111,13 +115,88 @@ def header_width(content: Column | str, line_sep: str | None = None) -> Column:
     return F.size(split_fields(first)).cast("bigint")
 
 
-def file_roles(files: DataFrame, line_sep: str | None = None) -> DataFrame:
-    """Each file with its batch, header width and role (null when ignored)."""
-    width = header_width("content", line_sep)
+def role_of(width: Column) -> Column:
+    """The role of a file by its header width; null when ignored."""
     role = F.lit(None).cast("string")
     for w, name in ROLE_BY_WIDTH.items():
         role = F.when(width == w, F.lit(name)).otherwise(role)
-    return files.select("*", batch_of("path").alias("batch"), width.alias("width"), role.alias("role"))
+    return role
+
+
+def file_roles(files: DataFrame, line_sep: str | None = None) -> DataFrame:
+    """Each file with its batch, header width and role (null when ignored)."""
+    width = header_width("content", line_sep)
+    return files.select("*", batch_of("path").alias("batch"), width.alias("width"), role_of(width).alias("role"))
+
+
+@dataclass(frozen=True)
+class DropRecords:
+    """Dropped files, cut into records.
+
+    ``files``: path, batch, width and role of every file; ``records``: batch,
+    path, role, record_no (the header is 1) and record of the files with a role.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+    def union(self, other: DropRecords) -> DropRecords:
+        return DropRecords(self.files.unionByName(other.files), self.records.unionByName(other.records))
+
+    def written(self, folder: str) -> DropRecords:
+        """The same records, cut only once and read from ``folder``."""
+        spark = self.files.sparkSession
+        self.files.write.parquet(f"{folder}/files")
+        self.records.write.parquet(f"{folder}/records")
+        return DropRecords(spark.read.parquet(f"{folder}/files"), spark.read.parquet(f"{folder}/records"))
+
+
+def cut_files(files: DataFrame, line_sep: str | None = None) -> DropRecords:
+    """The records of a table of whole files (path, content)."""
+    roles = file_roles(files, line_sep)
+    records = file_records(roles.where(F.col("role").isNotNull()), line_sep=line_sep, keep=("batch", "path", "role"))
+    return DropRecords(roles.select("path", "batch", "width", "role"), records)
+
+
+def read_drop_records(
+    spark: SparkSession, paths: str | Sequence[str], work_dir: str, line_sep: str | None = None, batch: str | None = None
+) -> DropRecords:
+    """The records of files on storage, each file read in splits by many tasks.
+
+    ``paths`` are files or folders.  The lines are written once to ``work_dir`` (a
+    fresh folder on shared storage) with their split and place; a small table of
+    splits then gives every line its record number, and every file its header.
+    ``batch`` makes all files one batch; by default a file's folder is its batch.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    path = F.col("_metadata.file_path").alias("path")
+    reader = spark.read.format("text").option("recursiveFileLookup", True)
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    reader.load(paths).select(
+        path, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("record"),
+    ).write.parquet(f"{work_dir}/lines")
+    lines = spark.read.parquet(f"{work_dir}/lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "block").agg(
+        F.min("place").alias("first"), F.count("*").alias("n"), F.min_by("record", "place").alias("header"))
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # An empty file has no line, but it is still one of its batch.
+    width = F.size(split_fields(F.coalesce("header", F.lit("")))).cast("bigint")
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(path)
+        .join(splits.where("before = 0").select("path", "header"), "path", "left")
+        .select("path", (F.lit(batch) if batch is not None else batch_of("path")).alias("batch"), width.alias("width"),
+                role_of(width).alias("role"))
+    )
+    files.write.parquet(f"{work_dir}/files")
+    files = spark.read.parquet(f"{work_dir}/files")
+    number = (F.col("before") + F.col("place") - F.col("first") + 1).cast("bigint")
+    records = lines.join(splits.select("path", "block", "first", "before"), ["path", "block"]).join(
+        files.where(F.col("role").isNotNull()).select("path", "batch", "role"), "path"
+    ).select("batch", "path", "role", number.alias("record_no"), "record")
+    return DropRecords(files, records)
 
 
 def batch_roles(roles: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgercube import cli
 from ledgercube.jobs import drops as drop_jobs
 from ledgercube.plans import files as batch_plans
 from ledgercube.sources import drops
+from ledgercube.sources.versions import current_version
 from tests.brute import sorted_reports
 from ledgercube.plans.report import REPORT_HEADER_NAMES
 from tests.samples import SAMPLE_INVOICES, SAMPLE_TIERS, report_rows
@@ -124,7 +125,7 @@ def test_cli_run_writes_one_output_per_engine(spark, tmp_dir):
     out = os.path.join(tmp_dir, "out", "report")
     assert cli.main([os.path.join(tmp_dir, "drop"), "-o", out]) == 0
     for engine in ("sorted", "plain"):
-        reports = os.path.join(tmp_dir, "out", f"{engine}-report", "reports")
+        reports = current_version(spark, os.path.join(tmp_dir, "out", f"{engine}-report")) + "/reports"
         parts = [os.path.join(d, f) for d, _, fs in os.walk(reports) for f in fs if f.startswith("part-")]
         assert len(parts) == 1
         with open(parts[0]) as f:
@@ -132,7 +133,7 @@ def test_cli_run_writes_one_output_per_engine(spark, tmp_dir):
         assert len(lines) > 1
     first = open(parts[0]).readline().rstrip("\n")
     assert first == drop_jobs.TEXT_REPORT_HEADER
-    sorted_reports = os.path.join(tmp_dir, "out", "sorted-report", "reports")
+    sorted_reports = current_version(spark, os.path.join(tmp_dir, "out", "sorted-report")) + "/reports"
     csv_part = [os.path.join(d, f) for d, _, fs in os.walk(sorted_reports) for f in fs if f.startswith("part-")][0]
     with open(csv_part) as f:
         lines = f.read().splitlines()

@@ -80,9 +80,20 @@ def test_file_line_numbers_follow_write_order(spark, tmp_dir):
 def test_text_sink_writes_one_file_under_its_header(spark, tmp_dir):
     out = os.path.join(tmp_dir, "text")
     lines = spark.range(100).select(F.concat(F.lit("x, "), F.col("id").cast("string")).alias("line")).repartition(4)
-    write_text_lines(lines, out, "h1, h2", single_file=True)
+    write_text_lines(lines, out, "h1, h2")
     parts = glob.glob(out + "/part-*")
     assert len(parts) == 1
     content = open(parts[0]).read().split("\n")
     assert content[0] == "h1, h2" and content[-1] == "" and len(content) == 102
     assert read_text_lines(spark, out).count() == 100
+
+
+def test_text_sink_writes_values_exactly(spark, tmp_dir):
+    # Made-up lines with breaks, quotes, blanks and the header's own text.
+    out = os.path.join(tmp_dir, "exact")
+    values = ["a\rb", "c\nd", ' "q", \\ ', "", "h1, h2", "\n"]
+    write_text_lines(spark.createDataFrame([(v,) for v in values], "line string"), out, "h1, h2")
+    assert sorted(r[0] for r in read_text_lines(spark, out).collect()) == sorted(x for v in values for x in v.split("\n"))
+    (part,) = glob.glob(out + "/part-*")
+    with open(part, newline="") as f:
+        assert sorted(f.read().split("\n")) == sorted(["h1, h2", *(x for v in values for x in v.split("\n")), ""])
