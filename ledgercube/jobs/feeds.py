@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgercube.plans import report as rpt
+from ledgercube.session import new_work_dir
 from ledgercube.sources import feeds
 from ledgercube.sources.tables import read_invoice_feed, read_tier_feed
 
@@ -128,3 +130,32 @@ def report_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     every delivered row counts, re-deliveries and replays included."""
     invoices, tiers = feed_report_inputs(spark, data_dir)
     return rpt.subtotal_report(invoices, tiers, rpt.ReportSpec(how="left"))
+
+
+def store_delivery_measures(feed: DataFrame, folder: str) -> None:
+    """Add the partial measures of delivered invoice records to ``folder``: per
+    file, entity and counterparty the greatest rating and the status sums.  A file
+    may come in several parts, and parts in any order."""
+    records = feeds.typed_invoice_records(feed, keep=("file_name",))
+    spec = rpt.ReportSpec(how="left", always=("file_name",))
+    rpt.fact_measures(records, spec).write.mode("append").parquet(folder)
+
+
+def report_of_stored_measures(spark: SparkSession, folder: str, tiers: DataFrame) -> DataFrame:
+    """The left-join report of all deliveries stored in ``folder``, from their
+    measures alone."""
+    stored = spark.read.parquet(folder)
+    merged = stored.groupBy("legal_entity", "counter_party").agg(
+        F.max("max_rating").alias("max_rating"), *[F.sum(m).alias(m) for m in rpt.STATUS_MEASURES])
+    return rpt.report_from_measures(merged, tiers, rpt.ReportSpec(how="left"))
+
+
+REPORT_FROM_MEASURES_SQL = REPORT_FROM_FEED_SQL
+
+
+def report_from_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report over all delivered files, from the partial measures stored for
+    each; equal to the report over their records."""
+    folder = new_work_dir(spark, "delivery-measures")
+    store_delivery_measures(read_invoice_feed(spark, data_dir), folder)
+    return report_of_stored_measures(spark, folder, feed_report_inputs(spark, data_dir)[1])
