@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -21,16 +21,17 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     names = edges.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("component"))
     step = 0
     while True:
+        seen = Observation()
+        names = names.observe(seen, F.count_if("changed").alias("changed")) if step else names
         names.write.parquet(f"{folder}/names-{step}")
-        names = spark.read.parquet(f"{folder}/names-{step}")
-        if step and not names.where("changed").limit(1).count():
-            return names.select("id", "component")
-        old = names.select("id", "component")
-        offered = edges.join(old.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
+        names = spark.read.parquet(f"{folder}/names-{step}").select("id", "component")
+        if step and not seen.get["changed"]:
+            return names
+        offered = edges.join(names.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id")).agg(
             F.min("component").alias("offer")
         )
-        lower = old.join(offered, "id").withColumn("lower", F.least("component", "offer"))
-        jump = old.select(F.col("id").alias("lower"), F.col("component").alias("next"))
+        lower = names.join(offered, "id").withColumn("lower", F.least("component", "offer"))
+        jump = names.select(F.col("id").alias("lower"), F.col("component").alias("next"))
         names = lower.join(jump, "lower").select(
             "id", F.least("lower", "next").alias("component"), (F.least("lower", "next") < F.col("component")).alias("changed")
         )

@@ -11,11 +11,11 @@ sets that merely share a common passage.  Small sets, and those whose shingles
 fall into too few segments, use each shingle as a segment.
 
 Equal sets count as one.  A bucket of sets with an equal segment is never
-expanded into pairs.  Its members are first compared with one of them, which
-leaves out those that become connected to it, and so on while that removes many.
-What is still apart is compared by sketches in blocks of bounded size, which
-yield only the few pairs that may be links.  No link that connects two groups is
-lost.
+expanded into pairs.  Its members are first compared with one of them; those not
+linked to it are compared with another one, for a fixed number of rounds.  Members
+that are still in different groups are compared by sketches in blocks of bounded
+size, which yield only the few pairs that may be links.  No link that connects two
+groups is lost.
 
 Null and empty texts have no shingles and stay alone.  Sets are told apart by a
 64-bit hash.
@@ -41,9 +41,10 @@ SHARED, OF = 75, 100
 SMALL = 64
 #: Segments per shingle of a band's smallest set.
 DENSITY = 0.85
-#: Members are compared with one of their bucket as long as that connects at
-#: least this share of them.
-WORTHWHILE = 0.1
+#: How often the members of a bucket that are still apart are compared with one of them.
+ROUNDS = 3
+#: Bytes of text whose segments are looked through together.
+PART_BYTES = 16 << 20
 #: Bytes of sketches in a block, and of sketches compared at once.
 BLOCK_BYTES, COMPARED_BYTES = 1 << 16, 1 << 24
 
@@ -237,7 +238,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     described = written(
         texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, needs array<bigint>"), "documents"
     )
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     hits = (
         texts.select("text").mapInArrow(_sign(parts), "part long, hashes binary, owners binary")
         .groupBy("part").applyInArrow(_repeated, "set_id long, band long, n long, segment long")
@@ -271,59 +272,49 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         both = pairs.join(left, "a").join(right, "b").select("a", "b", *(f"{c}_{x}" for c in columns for x in "ab"))
         return written(both.mapInArrow(check, "a long, b long"), name)
 
-    def named(members: DataFrame, names: DataFrame) -> DataFrame:
-        return members.join(names.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            *members.columns, F.coalesce("component", "set_id").alias("name"))
+    def named(df: DataFrame, column: str, names: DataFrame, name: str) -> DataFrame:
+        """Add the group of an id; one without links is a group of its own."""
+        return df.join(names.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left").withColumn(
+            name, F.coalesce(name, column))
 
-    def beside(members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Members with whether they are connected to their bucket's pivot."""
-        heads = members.join(pivots.withColumnRenamed("pivot", "set_id"), ["segment", "set_id"]).select(
-            "segment", F.col("name").alias("head"))
-        return members.join(heads, "segment").withColumn("outside", F.col("name") != F.col("head")).drop("head")
-
-    links = names = first = None
-    step, apart, before, left = 0, buckets, None, buckets.count()
-    while left and (before is None or left <= (1 - WORTHWHILE) * before):
-        step += 1
+    links, apart, first = None, buckets, None
+    for step in range(ROUNDS):
         # The member whose segments most others have, as an original among its edited copies.
-        pivots = written(apart.groupBy("segment").agg(F.max(F.struct("weight", "set_id")).alias("first")).select(
-            "segment", F.col("first.set_id").alias("pivot")), f"pivots-{step}")
+        pivots = written(apart.groupBy("segment").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("pivot")), f"pivots-{step}")
         first = first or pivots
-        pairs = apart.join(pivots, "segment").where("set_id <> pivot").select(
-            F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
-        found = checked(pairs, _may_be_similar, ("sketch", "size"), f"candidates-{step}")
+        beside = apart.join(pivots, "segment").where("set_id <> pivot").withColumns({
+            "a": F.least("set_id", "pivot"), "b": F.greatest("set_id", "pivot")})
+        found = checked(beside.select("a", "b").distinct(), _may_be_similar, ("sketch", "size"), f"candidates-{step}")
         found = checked(found, _verify, ("tokens",), f"links-{step}")
         links = found if links is None else links.union(found)
-        names = connected_components(links, f"{folder}/components-{step}")
-        rest = beside(named(apart.select("segment", "set_id", "weight"), names), pivots)
-        apart = written(rest.where("outside").drop("outside", "name"), f"apart-{step}")
-        before, left = left, apart.count()
-    if names is not None:
-        # Also between groups that different pivots gathered.  Similar sets are of the same or of neighbouring size classes.
-        group = ["segment", "class", "outside"]
-        members = written(beside(named(buckets.select("segment", "set_id"), names), first), "beside")
-        members = members.join(
-            members.where("outside").select("segment").distinct(), "segment", "left_semi"
-        ).join(sets.select("set_id", "size", "sketch"), "set_id").withColumn(
-            "class", F.floor(F.log("size") / float(np.log(1.001 * OF / SHARED))))
-        members = written(members, "apart")
-        blocks = members.groupBy(group).agg(F.ceil(F.sum(F.length("sketch")) / BLOCK_BYTES).alias("blocks"))
-        blocks = members.join(blocks, group).groupBy(*group, F.expr("pmod(xxhash64(set_id), blocks)").alias("block")).agg(
-            F.collect_list(F.struct("set_id", "name", "size", "sketch")).alias("members"))
-        blocks = written(blocks, "blocks")
-        p, q = blocks.alias("p"), blocks.alias("q")
-        both = p.join(q, F.expr("""p.segment = q.segment and (p.outside or q.outside) and (q.class = p.class + 1
-            or q.class = p.class and struct(p.outside, p.block) <= struct(q.outside, q.block))"""))
-        pairs = both.select(F.col("p.members").alias("left"), F.col("q.members").alias("right")).mapInArrow(
-            _compare_blocks, "a long, b long").distinct()
-        links = links.union(checked(written(pairs, "candidates"), _verify, ("tokens",), "links"))
-        names = connected_components(links, f"{folder}/components")
-
-    if names is None:
-        grouped = described.withColumn("component", F.col("set_id"))
-    else:
-        grouped = described.join(names.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
+        if step + 1 < ROUNDS:
+            apart = written(beside.join(found, ["a", "b"], "left_anti").select("segment", "set_id", "weight"), f"apart-{step}")
+    names = connected_components(links, f"{folder}/groups")
+
+    # Between groups that different pivots gathered.  Similar sets are of the same or of neighbouring size classes.
+    heads = named(first, "pivot", names, "head").select("segment", "head")
+    members = named(buckets.select("segment", "set_id"), "set_id", names, "name").join(heads, "segment").withColumn(
+        "outside", F.col("name") != F.col("head"))
+    members = written(members.select("segment", "set_id", "name", "outside"), "beside")
+    members = members.join(members.where("outside").select("segment").distinct(), "segment", "left_semi").join(
+        sets.select("set_id", "size", "sketch"), "set_id")
+    members = written(members.withColumn("class", F.floor(F.log("size") / float(np.log(1.001 * OF / SHARED)))), "apart")
+    group = ["segment", "class", "outside"]
+    blocks = members.groupBy(group).agg(F.ceil(F.sum(F.length("sketch")) / BLOCK_BYTES).alias("blocks"))
+    blocks = members.join(blocks, group).groupBy(*group, F.expr("pmod(xxhash64(set_id), blocks)").alias("block")).agg(
+        F.collect_list(F.struct("set_id", "name", "size", "sketch")).alias("members"))
+    blocks = written(blocks, "blocks")
+    p, q = blocks.alias("p"), blocks.alias("q")
+    both = p.join(q, F.expr("""p.segment = q.segment and (p.outside or q.outside) and (q.class = p.class + 1
+        or q.class = p.class and struct(p.outside, p.block) <= struct(q.outside, q.block))"""))
+    pairs = both.select(F.col("p.members").alias("left"), F.col("q.members").alias("right")).mapInArrow(
+        _compare_blocks, "a long, b long").distinct()
+    more = checked(written(pairs, "candidates"), _verify, ("tokens",), "links")
+    # These links join whole groups, so the second search goes over groups only.
+    more = named(named(more, "a", names, "x"), "b", names, "y").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    joined = connected_components(more, f"{folder}/components")
+
+    grouped = named(named(described, "set_id", names, "group"), "group", joined, "component")
     smallest = written(
         grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest")
     grouped = grouped.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
