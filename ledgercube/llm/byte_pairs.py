@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ledgercube.llm.words import chunks, hash_spans, text_bytes
+from ledgercube.llm.words import BYTE_CODES, chunks, hash_spans, spread, text_bytes
 
 #: What ends a contraction that is split off, as in "we'll".
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -46,7 +46,6 @@ CHUNK_BYTES = 1 << 22
 LEAF_TOKENS = 1 << 20
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
-_CODES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def character_kinds() -> np.ndarray:
@@ -59,12 +58,6 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places of several stretches, one after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 class BytePairs:
     """A vocabulary: tokens as bytes with their ranks, which are their ids."""
 
@@ -215,7 +208,7 @@ class BytePairs:
         raw, at = text_bytes(texts)
         starts, first = self.split(texts)
         ends = np.append(starts[1:], len(raw))[: len(starts)]
-        _, one, which = np.unique(hash_spans(_CODES[raw], starts, ends), return_index=True, return_inverse=True)
+        _, one, which = np.unique(hash_spans(BYTE_CODES[raw], starts, ends), return_index=True, return_inverse=True)
         data = raw.tobytes()
         ids, lengths = self.encode_pieces([data[s:e] for s, e in zip(starts[one].tolist(), ends[one].tolist())])
         lengths_of_all = lengths[which]

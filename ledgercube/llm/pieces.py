@@ -7,26 +7,33 @@ free if each two neighbours on it would stay apart when merged on their own,
 and impossible otherwise; exactly one path through any text is free.  In a
 unigram model the weight is the negative sum of the pieces' scores.
 
-Pieces never reach over the start of a word, so words are encoded one at a time
-and remembered.  Null and empty texts have no pieces.  Other columns pass
+Pieces never reach over the start of a word, so each distinct word is encoded
+once for many texts.  Words are told apart by a 64-bit hash.  Null and empty texts have no pieces.  Other columns pass
 through.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ledgercube.llm.words import BYTE_CODES, chunks, hash_spans, spread, text_bytes
+
 BLANK = "▁"
-#: Words, and pairs of pieces, remembered by a task before the oldest are forgotten.
-REMEMBERED = 250_000
+#: Pairs of pieces that a task remembers before it forgets them.
+REMEMBERED = 1_000_000
+#: The weight of a character without a piece in a unigram model.
+NO_PIECE = 1e6
+#: Bytes of text encoded at a time; a longer text is encoded alone, whole.
+CHUNK_BYTES = 1 << 22
 
 
 @dataclass
@@ -38,18 +45,31 @@ class PieceModel:
     pieces: list[bytes] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        self.words: dict[str, list[int]] = {}
-        self.older_words: dict[str, list[int]] = {}
+        lengths = np.array(list(map(len, self.pieces)), np.int64)
+        self.spelling = np.frombuffer(b"".join(self.pieces), np.uint8), np.cumsum(lengths) - lengths, lengths
         self.edges: tuple[dict, dict] = ({}, {})
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
         if self.merges:  # a piece that no merges lead to never occurs
             self.scores = {x: s for x, s in self.scores.items() if len(x) == 1 or self.halves(x)}
-        # The lengths of the pieces that end in two given characters, longest first.
-        lengths: dict[str, set[int]] = {}
-        for x in self.scores:
-            if len(x) > 1:
-                lengths.setdefault(x[-2:], set()).add(len(x))
-        self.lengths = {x: (*sorted(found, reverse=True), 1) for x, found in lengths.items()}
+        self.texts = list(self.scores)
+        self.numbers = np.array([self.ids[x] for x in self.texts], np.int64)
+        self.costs = -np.array([self.scores[x] for x in self.texts])
+        self.states = self.compiled()
+
+    def compiled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The states of the transducer, which reads pieces by their common
+        beginnings: sorted steps (state and character), the state that each leads
+        to, and the number of the piece that ends in a state, or -1."""
+        steps, accepts = {}, [-1]
+        for number, text in enumerate(self.texts):
+            state = 0
+            for character in text:
+                state = steps.setdefault(state << 21 | ord(character), len(accepts))
+                if state == len(accepts):
+                    accepts.append(-1)
+            accepts[state] = number
+        keys = np.array(sorted(steps), np.int64)
+        return keys, np.array([steps[k] for k in keys.tolist()], np.int64), np.array(accepts, np.int64)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -117,63 +137,114 @@ class PieceModel:
             else:
                 j += 1
 
-    def shortest_path(self, word: str) -> list[str]:
-        """The pieces, or characters without a piece, on the best path."""
-        best: list[tuple[float, str]] = [(0.0, "")]
-        scores, apart = self.scores, self.apart
-        for end in range(1, len(word) + 1):
-            found = None
-            for size in self.lengths.get(word[max(end - 2, 0) : end], (1,)):
-                piece = word[end - size : end] if size <= end else ""
-                if piece not in scores and size > 1:
-                    continue
-                before, last = best[end - size]
-                if not self.merges:
-                    weight = before - scores.get(piece, -1e6)
-                    if found is None or weight < found[0]:
-                        found = (weight, piece)
-                    continue
-                free = not last or apart.get((last, piece))
-                if free is None:
-                    free = apart[last, piece] = self.stay_apart(last, piece)
-                if free:
-                    found = (0.0, piece)
-                    break
-            best.append(found)
-        if len(apart) > REMEMBERED:
-            apart.clear()
-        path, end = [], len(word)
-        while end:
-            path.append(best[end][1])
-            end -= len(path[-1])
-        return path[::-1]
-
-    def encode_word(self, word: str) -> list[int]:
-        out = []
-        for piece in self.shortest_path(word):
-            i = self.ids.get(piece)
-            out += [i] if i is not None else [self.byte_ids[b] for b in piece.encode()]
+    def pieces_in(self, code: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and number of every piece in the words, shorter ones
+        first; -1 stands for a character without a piece.  ``ends`` is the end of
+        the word at each place."""
+        keys, states, accepts = self.states
+        at, state, size = np.arange(len(code)), np.zeros(len(code), np.int64), 0
+        found = [(at[:0], at[:0], at[:0])]
+        while len(at):
+            size += 1
+            step = state << 21 | code[at + size - 1]
+            place = np.minimum(np.searchsorted(keys, step), len(keys) - 1)
+            state = np.where(keys[place] == step, states[place], -1)
+            piece = np.where(state >= 0, accepts[state], -1)
+            hit = (piece >= 0) | (size == 1)
+            found.append((at[hit], np.full(int(hit.sum()), size), piece[hit]))
+            on = (state >= 0) & (at + size < ends[at])
+            at, state = at[on], state[on]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def free(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether neighbours stay apart; characters without a piece always do."""
+        out = (before < 0) | (piece < 0)
+        asked = np.flatnonzero(~out)
+        pairs, which = np.unique(before[asked] * len(self.texts) + piece[asked], return_inverse=True)
+        known = []
+        for pair in pairs.tolist():
+            apart = self.apart.get(pair)
+            if apart is None:
+                a, b = divmod(pair, len(self.texts))
+                apart = self.apart[pair] = self.stay_apart(self.texts[a], self.texts[b])
+            known.append(apart)
+        if len(self.apart) > REMEMBERED:
+            self.apart.clear()
+        out[asked] = np.array(known, bool)[which]
         return out
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids on the best path of every word, and their number for each word.
+        The paths of all words grow together, character by character."""
+        code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.array(list(map(len, words)), np.int64)
+        firsts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start, size, piece = self.pieces_in(code, firsts + np.repeat(sizes, sizes))
+        last = start + size - 1
+        order = np.argsort(last - firsts[last], kind="stable")
+        start, size, piece, last = start[order], size[order], piece[order], last[order]
+        cuts = np.flatnonzero(np.diff(last - firsts[last], prepend=-1, append=-2))
+        best, length, weight = np.full(len(code), -1), np.ones(len(code), np.int64), np.zeros(len(code))
+        for s, e in zip(cuts, cuts[1:]):
+            x, own, end = start[s:e], piece[s:e], last[s:e]
+            inner = x > firsts[end]
+            if self.merges:
+                keep = np.flatnonzero(self.free(np.where(inner, best[x - 1], -1), own))
+            else:
+                total = np.where(inner, weight[x - 1], 0) + np.where(own >= 0, self.costs[own], NO_PIECE)
+                keep = np.argsort(-total, kind="stable")  # the least comes last and stays
+                weight[end[keep]] = total[keep]
+            best[end[keep]], length[end[keep]] = own[keep], size[s:e][keep]
+        ends, owner, path = (np.cumsum(sizes) - 1)[sizes > 0], np.flatnonzero(sizes), []
+        while len(ends):
+            path.append((owner, ends))
+            before = ends - length[ends]
+            on = before >= firsts[ends]
+            ends, owner = before[on], owner[on]
+        owner, ends = (np.concatenate(x[::-1]) for x in zip(*path)) if path else (sizes[:0], sizes[:0])
+        order = np.argsort(owner, kind="stable")
+        owner, ends = owner[order], ends[order]
+        ids = np.where(best[ends] >= 0, self.numbers[best[ends]], -1)
+        lost = np.flatnonzero(ids < 0)
+        if len(lost):  # single bytes stand for these characters
+            spelt = [[self.byte_ids[b] for b in chr(c).encode()] for c in code[ends[lost]].tolist()]
+            times = np.ones(len(ids), np.int64)
+            times[lost] = list(map(len, spelt))
+            ids, owner = np.repeat(ids, times), np.repeat(owner, times)
+            ids[ids < 0] = [i for part in spelt for i in part]
+        return ids, np.bincount(owner, minlength=len(words))
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of some texts, and where those of each text start
+        (one more than there are texts).  Each distinct word is encoded once."""
+        texts = pc.replace_substring(texts.fill_null(""), BLANK, " ")
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
+        raw, at = text_bytes(texts)
+        blank = np.append(raw == 32, False)
+        start = blank.copy()
+        start[1:] &= ~blank[:-1]
+        start[at[:-1][np.diff(at) > 0]] = True
+        starts = np.flatnonzero(start)
+        ends = np.append(starts[1:], len(raw))[: len(starts)]
+        _, one, which = np.unique(hash_spans(BYTE_CODES[raw], starts, ends), return_index=True, return_inverse=True)
+        data = raw.tobytes()
+        words = [data[s:e].decode().replace(" ", BLANK) for s, e in zip(starts[one].tolist(), ends[one].tolist())]
+        ids, lengths = self.encode_words(words)
+        ids = ids[spread((np.cumsum(lengths) - lengths)[which], lengths[which])]
+        return ids, np.append(0, np.cumsum(lengths[which]))[np.searchsorted(starts, at)]
+
+    def decode_all(self, ids: np.ndarray, at: np.ndarray) -> list[str]:
+        """The texts of pieces.  Bytes that are no character become U+FFFD."""
+        flat, starts, lengths = self.spelling
+        data = flat[spread(starts[ids], lengths[ids])].tobytes()
+        cuts = np.append(0, np.cumsum(lengths[ids]))[at].tolist()
+        return [data[s + 1 : e].decode("utf-8", "replace") for s, e in zip(cuts, cuts[1:])]
+
     def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        out, words = [], self.words
-        for word in re.findall(f"{BLANK}*[^{BLANK}]+|{BLANK}+", BLANK + text.replace(" ", BLANK)):
-            known = words.get(word)
-            if known is None:
-                known = self.older_words.get(word) or self.encode_word(word)
-                if len(words) >= REMEMBERED:
-                    self.older_words, self.words = words, {}
-                    words = self.words
-                if len(word) < 40:
-                    words[word] = known
-            out += known
-        return out
+        return self.encode_all(pa.array([text], pa.string()))[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
-        """The text of pieces.  Bytes that are no character become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return self.decode_all(np.array(ids, np.int64), np.array([0, len(ids)]))[0]
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -183,11 +254,12 @@ def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [model.encode(x) for x in part.column(text).to_pylist()]
+            for row, texts in chunks(batch.column(text), CHUNK_BYTES):
+                ids, at = model.encode_all(texts)
+                part = batch.slice(row, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array([model.decode(x) for x in ids], pa.string())],
+                    [*part.columns, pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.array(model.decode_all(ids, at), pa.string())],
                     [*part.schema.names, "piece_ids", "decoded"],
                 )
 

@@ -1,13 +1,13 @@
 """Toxicity scores from a bidirectional gated recurrent network.
 
-Each word is a step.  Its inputs come from the word (how much more often
-labelled toxic texts hold it) and from its characters (the same for its runs of
-three letters).  Attention over the states of both directions pools a window of
-words into one score.  Windows overlap by half and cover the whole text; a
-text's score is that of its most toxic window.
-
-The network and the input tables are fitted in numpy on a bounded sample of
-labelled texts.  Null and empty texts score like a window without words.  Other
+Each word is a step.  Its inputs are a vector of the word and the mean vector of
+its runs of three letters.  Attention over the states of both directions pools a
+window of words into one score.  Windows overlap by half and cover the whole text;
+a text's score is that of its most toxic window.
+
+The network and the vectors are trained together in numpy on a bounded sample of
+labelled texts.  A vector starts from how much more often toxic texts hold its word
+or letters.  Null and empty texts score like a window without words.  Other
 columns pass through; a column named ``score`` is replaced.
 """
 
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercube.llm.samples import sample_per_label
-from ledgercube.llm.words import PUNCTUATION, chunks, hash_words, lower_table, mix, text_bytes
+from ledgercube.llm.words import PUNCTUATION, chunks, hash_words, lower_table, mix, spread, text_bytes, word_bounds
 
 WINDOW, STRIDE, STATE = 32, 16, 8
-INPUTS = 3
-#: Labelled texts of each class to fit on; texts longer than this many
-#: characters are left out of the fit (never of the scoring).
-SAMPLE, SAMPLE_CHARS = 2500, 20_000
+#: Length of the vectors, and inputs of a step: both vectors and a constant.
+VECTOR = 3
+INPUTS = 2 * VECTOR + 1
+#: Labelled texts of each class to fit on.
+SAMPLE = 2500
 TRIGRAMS = 1 << 14
 
 
@@ -39,21 +40,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Inputs:
-    """Weights of known words, sorted by hash, and of hashed letter triples."""
+    """Vectors of known words, sorted by hash, and of hashed letter triples.  The
+    last word vector stands for all unknown words."""
 
     words: np.ndarray
-    word_weights: np.ndarray
-    trigram_weights: np.ndarray
+    word_vectors: np.ndarray
+    trigram_vectors: np.ndarray
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row of inputs for every word and the offsets of the texts."""
+    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of every word and the offsets of the texts."""
         hashes, at = hash_words(texts, PUNCTUATION)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[place] == hashes
-        values = np.empty((len(hashes), INPUTS), np.float32)
-        values[:, 0] = np.where(known, self.word_weights[place], 0)
-        values[:, 1] = _by_word(texts, self.trigram_weights[_trigrams(texts)])
-        values[:, 2] = 1
+        return np.where(self.words[place] == hashes, place, len(self.words) - 1), at
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row of inputs for every word and the offsets of the texts."""
+        numbers, at = self.numbers(texts)
+        values = np.ones((len(numbers), INPUTS), np.float32)
+        values[:, :VECTOR] = self.word_vectors[numbers]
+        starts, ends = word_bounds(texts, PUNCTUATION)
+        trigrams = _trigrams(texts)
+        for i in range(VECTOR):
+            sums = np.concatenate([[0.0], np.cumsum(self.trigram_vectors[trigrams, i], dtype=np.float64)])
+            values[:, VECTOR + i] = (sums[ends] - sums[starts]) / (ends - starts)
         return values, at
 
 
@@ -65,18 +74,6 @@ def _trigrams(texts: pa.Array) -> np.ndarray:
     return (mix(code) % np.uint64(TRIGRAMS)).astype(np.int64)
 
 
-def _by_word(texts: pa.Array, values: np.ndarray) -> np.ndarray:
-    """The mean over the bytes of each word."""
-    raw, at = text_bytes(texts)
-    inside = np.concatenate([[False], lower_table(PUNCTUATION)[1][raw], [False]])
-    first = np.zeros(len(raw) + 1, bool)
-    first[at[:-1]] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | np.append(first[:-1], True)))
-    sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-    return (sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)
-
-
 @dataclass
 class GatedNetwork:
     """Per direction the weights of inputs and of the state for the update,
@@ -115,12 +112,14 @@ class GatedNetwork:
         return p
 
     def gradients(self, x: np.ndarray, present: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """The mean cross-entropy and its derivatives, back through time."""
+        """The mean cross-entropy and its derivatives, back through time, by the
+        weights and by the inputs."""
         w, trace = self.weights, {}
         p = self.scores(x, present, trace)
         error = (p - target) / len(p)
         h, share, pooled = trace["h"], trace["share"], trace["pooled"]
         grads = {k: np.zeros_like(v) for k, v in w.items()}
+        grads["inputs"] = np.zeros_like(x)
         grads["output"], grads["output_bias"] = pooled.T @ error, error.sum(keepdims=True)
         to_pooled = error[:, None] * w["output"]
         to_share = np.einsum("bh,tbh->tb", to_pooled, h)
@@ -141,6 +140,7 @@ class GatedNetwork:
                 both = np.concatenate([to_gates, to_candidate], 1)
                 grads[f"in_{side}"] += x[t].T @ both
                 grads[f"bias_{side}"] += both.sum(0)
+                grads["inputs"][t] += both @ w[f"in_{side}"].T
                 later = d * (1 - update) + through * reset + to_gates @ w[f"gates_{side}"].T
         loss = -np.mean(np.where(target == 1, np.log(p + 1e-9), np.log(1 - p + 1e-9)))
         return float(loss), grads
@@ -155,7 +155,7 @@ def new_network(inputs: Inputs | None, seed: int = 1) -> GatedNetwork:
     return GatedNetwork(inputs, {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in sizes.items()})
 
 
-def _windows(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word of every window, words in it, and the text that it belongs to."""
     counts = np.diff(at)
     per_text = np.maximum(1, -(-np.maximum(counts - (WINDOW - STRIDE), 0) // STRIDE))
@@ -180,6 +180,21 @@ def _weights(keys: np.ndarray, toxic: np.ndarray, n_toxic: int, n_clean: int) ->
     return found, (odds * (bad + good) / (bad + good + 10)).astype(np.float32)
 
 
+def _counted(keys_of, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct keys, and the number of their text."""
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for row in range(len(texts)):
+        found = np.unique(keys_of(texts.slice(row, 1)))
+        keys.append(found.astype(np.uint64))
+        owners.append(np.full(len(found), row))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _sums(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the rows at each place."""
+    return np.stack([np.bincount(places, column, count) for column in values.T], 1).astype(np.float32)
+
+
 def fit(texts: list[str], toxic: list[int], epochs: int = 8, seed: int = 1) -> GatedNetwork:
     """Fit on the windows of labelled texts.
 
@@ -190,43 +205,65 @@ def fit(texts: list[str], toxic: list[int], epochs: int = 8, seed: int = 1) -> G
     rng = np.random.default_rng(seed)
     y = np.array(toxic, float)
     array = pa.array(texts, pa.string())
-    hashes, at = hash_words(array, PUNCTUATION)
-    owner = np.repeat(np.arange(len(y)), np.diff(at))
     n_toxic, n_clean = int(y.sum()), int(len(y) - y.sum())
 
-    def per_text(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((keys, owners))
-        k, o = keys[order], owners[order]
-        new = np.concatenate([[True], (k[1:] != k[:-1]) | (o[1:] != o[:-1])]) if len(k) else np.zeros(0, bool)
-        return _weights(k[new], y[o[new]], n_toxic, n_clean)
-
-    words, word_weights = per_text(hashes, owner)
-    sure = np.abs(word_weights) > 0.5
-    words, word_weights = np.append(words[sure], np.uint64(2**64 - 1)), np.append(word_weights[sure], np.float32(0))
-    grams = np.zeros(TRIGRAMS, np.float32)
-    _, byte_at = text_bytes(array)
-    found, weight = per_text(_trigrams(array), np.repeat(np.arange(len(y)), np.diff(byte_at)))
-    grams[found] = weight
-    net = new_network(Inputs(words, word_weights, grams), seed)
-
-    values, at = net.inputs.of(array)
-    begin, size, text = _windows(values, at)
-    heat = np.array([values[b : b + s, 0].max(initial=0) for b, s in zip(begin, size)])
-    order = np.lexsort((heat, text))
-    hottest = order[np.append(text[order][1:] != text[order][:-1], True)]
-    chosen = np.concatenate([hottest, rng.choice(np.flatnonzero(y[text] == 0), n_clean)]) if n_clean else hottest
-    first, second = ({k: np.zeros_like(v) for k, v in net.weights.items()} for _ in range(2))
+    keys, owners = _counted(lambda text: hash_words(text, PUNCTUATION)[0], array)
+    words, odds = _weights(keys, y[owners], n_toxic, n_clean)
+    sure = np.abs(odds) > 0.5
+    keys, owners = _counted(_trigrams, array)
+    found, weight = _weights(keys, y[owners], n_toxic, n_clean)
+
+    def vectors(count: int, first: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
+        made = rng.normal(0, 0.1, (count, VECTOR)).astype(np.float32)
+        made[:, 0] = 0
+        made[places, 0] = first
+        return made
+
+    inputs = Inputs(
+        np.append(words[sure], np.uint64(2**64 - 1)), vectors(int(sure.sum()) + 1, odds[sure], slice(0, -1)),
+        vectors(TRIGRAMS, weight, found.astype(np.int64)))
+    inputs.word_vectors[-1] = 0
+    net = new_network(inputs, seed)
+
+    # Of each text only the chosen windows stay: their words' numbers and letter triples.
+    windows, targets = [], []
+    for row in range(len(array)):
+        text = array.slice(row, 1)
+        numbers, at = inputs.numbers(text)
+        begin, size, _ = _windows(at)
+        heat = [inputs.word_vectors[numbers[b : b + s], 0].max(initial=0) for b, s in zip(begin, size)]
+        chosen = [int(np.argmax(heat))] + ([int(rng.integers(len(begin)))] if not y[row] else [])
+        starts, ends = word_bounds(text, PUNCTUATION)
+        trigrams = _trigrams(text)
+        for i in chosen:
+            own = slice(begin[i], begin[i] + size[i])
+            windows.append((numbers[own], ends[own] - starts[own], trigrams[spread(starts[own], ends[own] - starts[own])]))
+            targets.append(y[row])
+    targets = np.array(targets)
+
+    trained = {**net.weights, "words": inputs.word_vectors, "trigrams": inputs.trigram_vectors}
+    first, second = ({k: np.zeros_like(v) for k, v in trained.items()} for _ in range(2))
     step = 0
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(chosen), max(1, len(chosen) // 64)):
-            x, present = _steps(values, begin[batch], size[batch])
-            _, grads = net.gradients(x, present, y[text[batch]])
+        for batch in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 64)):
+            numbers, lengths, trigrams = (np.concatenate(x) for x in zip(*(windows[i] for i in batch)))
+            size = np.array([len(windows[i][0]) for i in batch])
+            word = np.repeat(np.arange(len(numbers)), lengths)
+            values = np.ones((len(numbers), INPUTS), np.float32)
+            values[:, :VECTOR] = inputs.word_vectors[numbers]
+            values[:, VECTOR:-1] = _sums(word, inputs.trigram_vectors[trigrams], len(numbers)) / lengths[:, None]
+            x, present = _steps(values, np.cumsum(size) - size, size)
+            _, grads = net.gradients(x, present, targets[batch])
+            back = grads.pop("inputs").transpose(1, 0, 2)[present.T]
+            grads["words"] = _sums(numbers, back[:, :VECTOR], len(inputs.words))
+            grads["trigrams"] = _sums(trigrams, (back[:, VECTOR:-1] / lengths[:, None])[word], TRIGRAMS)
+            grads["words"][-1] = 0
             step += 1
             for k, g in grads.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
                 rate = 0.01 / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
-                net.weights[k] -= (rate * first[k]).astype(np.float32)
+                trained[k] -= (rate * first[k]).astype(np.float32)
     return net
 
 
@@ -234,7 +271,7 @@ def score_texts(texts: pa.Array, net: GatedNetwork) -> np.ndarray:
     out = np.zeros(len(texts))
     for row, part in chunks(texts, 1 << 19):
         values, at = net.inputs.of(part)
-        begin, size, owner = _windows(values, at)
+        begin, size, owner = _windows(at)
         for some in np.array_split(np.arange(len(owner)), max(1, len(owner) // 2048)):
             x, present = _steps(values, begin[some], size[some])
             np.maximum.at(out, row + owner[some], net.scores(x, present))
@@ -243,7 +280,7 @@ def score_texts(texts: pa.Array, net: GatedNetwork) -> np.ndarray:
 
 def fit_on_labelled(labelled: DataFrame, text: str = "text", toxic: str = "toxic", key: str = "doc_id") -> GatedNetwork | None:
     """Fit on about ``SAMPLE`` labelled texts of each class; None without both."""
-    usable = labelled.where(F.col(toxic).isin(0, 1) & (F.length(text) <= SAMPLE_CHARS))
+    usable = labelled.where(F.col(toxic).isin(0, 1))
     rows = sample_per_label(usable.select(key, text, toxic), toxic, key, SAMPLE, "toxicity", lambda df: df.select(text, toxic))
     rows.sort()
     return fit([r[0] for r in rows], [r[1] for r in rows]) if len({r[1] for r in rows}) == 2 else None

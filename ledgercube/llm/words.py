@@ -13,10 +13,10 @@ import pyarrow as pa
 
 BLANKS = b" \t\n\v\f\r"
 #: Bytes of text hashed at a time; a longer text is hashed alone, whole.
-CHUNK_BYTES = 1 << 19
+CHUNKBYTE_CODES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64))}
 
 
@@ -44,10 +44,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        full = np.full(max(n, CHUNK_BYTES), base, np.uint64)
+        full = np.full(max(n, CHUNKBYTE_CODES), base, np.uint64)
         full[0] = 1
         made = np.multiply.accumulate(full)
-        if n > 2 * CHUNK_BYTES:
+        if n > 2 * CHUNKBYTE_CODES:
             return made
         _powers[base] = made
     return _powers[base][:n]
@@ -62,7 +62,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+def chunks(texts: pa.Array, size: int = CHUNKBYTE_CODES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of texts of about ``size`` bytes with their first row's number."""
     _, at = text_bytes(texts)
     row = 0
@@ -72,6 +72,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.A
         row = end
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several stretches, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 def word_bounds(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Where every word starts and ends in the bytes of all texts."""
     raw, at = text_bytes(texts)
@@ -95,7 +101,7 @@ def hash_words(texts: pa.Array, blanks: bytes = BLANKS) -> tuple[np.ndarray, np.
     each text (one more than there are texts)."""
     raw, at = text_bytes(texts)
     starts, ends = word_bounds(texts, blanks)
-    return hash_spans(_BYTES[lower_table(blanks)[0][raw]], starts, ends), np.searchsorted(starts, at)
+    return hash_spans(BYTE_CODES[lower_table(blanks)[0][raw]], starts, ends), np.searchsorted(starts, at)
 
 
 def shingles(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -162,6 +162,12 @@ def test_gradients_equal_differences():
             losses.append(net.gradients(x, present, y)[0])
         weight[spot] = old
         assert grads[name][spot] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.05, abs=1e-4), name
+    losses = []
+    for change in (1e-3, -1e-3):
+        moved = x.copy()
+        moved[2, 1, 0] += change
+        losses.append(net.gradients(moved, present, y)[0])
+    assert grads["inputs"][2, 1, 0] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.05, abs=1e-4)
 
 
 def test_toxic_words_are_learned_and_found_anywhere():
