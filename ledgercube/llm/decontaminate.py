@@ -1,14 +1,15 @@
 """Find benchmark items in training documents, edited copies included.
 
 Runs of three words that a document shares with the benchmark mark a passage.
-Two shared runs join a passage to an item, however common they are, and
-Smith-Waterman alignment of the words scores each pair: the share of the
+Two shared runs join a passage to an item (one, if the item has no more), however
+common they are, and Smith-Waterman alignment of the words scores each pair: the share of the
 greatest score that an exact copy of the item would reach.  Pairs with too few
 words in common to reach ``LEAST`` are not aligned.
 
 Which runs the benchmark has reaches the tasks as a bitmap of fixed size, so a
 larger benchmark only lets more passages through to the join.  Null and empty
-texts, and items of fewer than three words, match nothing.
+texts, and items of fewer than three words, match nothing.  Documents that repeat a
+doc_id, or have none, are looked through one by one; a leak counts for their id.
 """
 
 from __future__ import annotations
@@ -59,18 +60,21 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(bitmap: np.ndarray):
+    """Passages with runs in ``bitmap``: 1 for any run of an item, 2 for its only run."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts, words_out, seeds_out = [], [], [], []
             for row, part in chunks(batch.column("text")):
                 words, at = hash_words(part, PUNCTUATION)
                 runs, runs_at = shingles(words, at, SEED_WORDS)
-                hits = np.flatnonzero(bitmap[(runs & np.uint64((1 << BITS) - 1)).astype(np.int64)])
+                marks = bitmap[(runs & np.uint64((1 << BITS) - 1)).astype(np.int64)]
+                hits = np.flatnonzero(marks)
                 owner = np.searchsorted(runs_at, hits, "right") - 1
                 place = hits - runs_at[owner]
                 cuts = np.flatnonzero((np.diff(owner) != 0) | (np.diff(place) > GAP)) + 1
                 for group in np.split(np.arange(len(hits)), cuts):
-                    if len(group) < 2:
+                    if marks[hits[group]].sum() < 2:
                         continue
                     doc = owner[group[0]]
                     start = max(at[doc], at[doc] + place[group[0]] - MARGIN)
@@ -110,20 +114,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null").mapInArrow(
         _items, "item_id long, item_words array<bigint>, seeds array<bigint>").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    items.select("item_id", F.explode("seeds").alias("seed")).distinct().write.parquet(f"{folder}/seeds")
+    items.select("item_id", F.explode("seeds").alias("seed"), F.least(F.lit(2), F.size("seeds")).alias("needed")).distinct(
+    ).write.parquet(f"{folder}/seeds")
     seeds = spark.read.parquet(f"{folder}/seeds")
-    bitmap = np.zeros(1 << BITS, bool)
-    bitmap[[r[0] for r in seeds.select(F.col("seed").bitwiseAND((1 << BITS) - 1)).distinct().collect()]] = True
+    marks = seeds.groupBy(F.col("seed").bitwiseAND((1 << BITS) - 1).alias("bit")).agg(F.min("needed").alias("needed")).toArrow()
+    bitmap = np.zeros(1 << BITS, np.uint8)
+    bitmap[marks["bit"].to_numpy()] = 3 - marks["needed"].to_numpy()
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _passages(bitmap), "doc_id long, start long, words array<bigint>, seeds array<bigint>",
-    ).write.parquet(f"{folder}/passages")
+    ).withColumn("passage", F.monotonically_increasing_id()).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
 
-    found = passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    pairs = found.join(seeds, "seed").groupBy("doc_id", "start", "item_id").agg(
-        F.count("*").alias("shared")).where("shared > 1")
-    both = pairs.join(passages.select("doc_id", "start", "words").dropDuplicates(["doc_id", "start"]), ["doc_id", "start"]).join(
-        items.select("item_id", "item_words"), "item_id")
+    found = passages.select("passage", F.explode("seeds").alias("seed"))
+    pairs = found.join(seeds, "seed").groupBy("passage", "item_id").agg(
+        F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
+    both = pairs.join(passages.drop("seeds"), "passage").join(items.select("item_id", "item_words"), "item_id")
     aligned = both.select("doc_id", "item_id", "start", "words", "item_words").mapInArrow(
         _align, "doc_id long, item_id long, similarity double, end_word long")
     return aligned.where(F.col("similarity") >= LEAST).groupBy("doc_id", "item_id").agg(

@@ -30,9 +30,9 @@ from ledgercube.session import new_work_dir
 #: Phrases never reach over one of these; words are parted by blanks too.
 STOPS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 #: Occurrences that a task holds before it adds them up and passes them on.
-HELD = 1 << 22
+HELD = 1 << 21
 #: Bytes of text whose phrases are summed together.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Bits of the map of frequent phrases, as a power of two.
 MAP_BITS = 26
 

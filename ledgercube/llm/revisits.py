@@ -55,7 +55,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``records`` has record_id, warc_type, target_uri, warc_date, http_headers
     (the status line and fields as delivered) and payload.  Responses with
-    status 200 are full.
+    status 200 are full.  A revisit that stands twice has two equal rows; a
+    response that stands twice counts once.
     """
     spark = records.sparkSession
     status = F.regexp_extract(F.coalesce("http_headers", F.lit("")), r"^HTTP/\S+\s+([0-9]{3})", 1)
@@ -88,9 +89,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     matched = (
         keys.withColumn("own", F.last("response", ignorenulls=True).over(before)).where("revisit")
         .join(carried, ["url", "part"], "left")
-        .select("record_id", F.coalesce("own", "carried").alias("found"))
+        .select("record_id", "url", "warc_date", F.coalesce("own", "carried").alias("found"))
+        .dropDuplicates(["record_id", "url", "warc_date"])
     )
-    revisits = parsed.where("revisit").select("record_id", "target_uri", "warc_date", "headers").join(matched, "record_id", "left")
+    revisits = parsed.where("revisit").select("record_id", "target_uri", "url", "warc_date", "headers").join(
+        matched, ["record_id", "url", "warc_date"], "left")
     etag, modified = F.regexp_replace(_field("etag"), "^W/", ""), _field("last-modified")
     agree = F.coalesce(etag == F.col("found.etag"), modified == F.col("found.modified"), F.lit(True))
     judged = revisits.withColumn(
@@ -98,7 +101,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ).withColumn("response_id", F.when(F.col("outcome") == RESOLVED, F.col("found.response_id"))).drop("found")
     bodies = parsed.where("full").select(
         F.col("record_id").alias("response_id"), F.col("headers").alias("full_headers"), "payload"
-    )
+    ).dropDuplicates(["response_id"])
     fixed = ", ".join(f"'{name}'" for name in FIXED_HEADERS)
     merged = F.expr(f"""concat(
         filter(full_headers, x -> x.name in ({fixed}) or not exists(headers, y -> y.name = x.name)),

@@ -268,7 +268,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .dropDuplicates(["set_id"]), "sets",
     )
     def checked(pairs: DataFrame, check, columns: tuple[str, ...], name: str) -> DataFrame:
-        left, right = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+        # Only the sets that occur in a pair are shuffled, each once for both sides.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        own = sets.select("set_id", *columns).join(wanted, "set_id", "left_semi")
+        left, right = (own.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
         both = pairs.join(left, "a").join(right, "b").select("a", "b", *(f"{c}_{x}" for c in columns for x in "ab"))
         return written(both.mapInArrow(check, "a long, b long"), name)
 
@@ -284,7 +287,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         first = first or pivots
         beside = apart.join(pivots, "segment").where("set_id <> pivot").withColumns({
             "a": F.least("set_id", "pivot"), "b": F.greatest("set_id", "pivot")})
-        found = checked(beside.select("a", "b").distinct(), _may_be_similar, ("sketch", "size"), f"candidates-{step}")
+        found = checked(written(beside.select("a", "b").distinct(), f"pairs-{step}"), _may_be_similar, ("sketch", "size"), f"candidates-{step}")
         found = checked(found, _verify, ("tokens",), f"links-{step}")
         links = found if links is None else links.union(found)
         if step + 1 < ROUNDS:

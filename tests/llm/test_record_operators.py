@@ -50,3 +50,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
             if same:
                 fields = {h.name: h.value for h in got[i].headers}
                 assert fields["age"] == str(i) and fields["content-length"] == str(last[0])
+
+
+def test_repeated_records_have_one_row_each(spark):
+    # Made-up records, each of them twice.
+    at = datetime(2026, 1, 1)
+    rows = [("r", "response", "http://a/", at, "HTTP/1.1 200 OK\r\nETag: x", "body"),
+            ("v", "revisit", "http://a/", at + timedelta(hours=1), "HTTP/1.1 304 Not Modified", None)] * 2
+    df = spark.createDataFrame(
+        rows, "record_id string, warc_type string, target_uri string, warc_date timestamp, http_headers string, payload string")
+    got = resolve_revisits(df).collect()
+    assert [(r.record_id, r.response_id, r.payload) for r in got] == [("v", "r", "body")] * 2
+    assert resolve_revisits(df.where("false")).count() == 0

@@ -6,6 +6,7 @@ very long) are among them.
 
 import os
 import random
+import tempfile
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,18 @@ def test_partial_copies_of_an_item_are_found_beside_an_exact_one(spark):
     assert found == {(0, 0), (1, 0), (2, 1), (3, 1)}
 
 
+def test_short_items_and_unnamed_documents_leak_too(spark):
+    rng = random.Random(9)
+    item, clean = sentence(rng, 30), sentence(rng, 60)
+    docs = spark.createDataFrame(
+        [(None, f"{clean} {item}"), (None, clean), (1, clean), (1, item), (2, "so it is: one two three, is it"), (3, "one two")], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item), (1, "One two three")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == {(None, 0), (1, 0), (2, 1)}
+    bench.write.parquet(folder := f"{tempfile.mkdtemp()}/benchmark.parquet")
+    kept = corpus_pipeline.without_benchmark(spark, docs, os.path.dirname(folder)).collect()
+    assert sorted(kept, key=str) == sorted([(None, clean), (1, clean), (3, "one two")], key=str)
+
+
 def test_shared_passages_are_found_with_their_places(spark):
     rng = random.Random(4)
     shared = sentence(rng, 80).split()
