@@ -35,9 +35,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Reject documents that hold a benchmark item.  Their texts decide, not their
+    ids, so it does not matter if an id is missing or repeated."""
+    keyed = docs.withColumn("__text", F.xxhash64("text"))
+    leaks = decontaminate.find_leaks(keyed.select(F.col("__text").alias("doc_id"), "text"), jobs.table(spark, sf_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("__text")).distinct()
+    return keyed.join(leaked, "__text", "left_anti").select(docs.columns)
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
