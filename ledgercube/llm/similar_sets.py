@@ -10,12 +10,12 @@ How many equal segments a partner needs is known for every set, which rules out
 sets that merely share a common passage.  Small sets, and those whose shingles
 fall into too few segments, use each shingle as a segment.
 
-Equal sets count as one.  A bucket of sets with an equal segment is never
+Equal sets count as one.  A large bucket of sets with an equal segment is never
 expanded into pairs.  Its members are first compared with one of them; those not
-linked to it are compared with another one, for a fixed number of rounds.  Members
-that are still in different groups are compared by sketches in blocks of bounded
-size, which yield only the few pairs that may be links.  No link that connects two
-groups is lost.
+linked to it are compared with another one, for a fixed number of rounds.  What
+is then still in different groups is compared pair by pair in buckets of up to
+``FEW`` members, and in larger ones by sketches in blocks of bounded size, which
+yield only the few pairs that may be links.  No link that connects two groups is lost.
 
 Null and empty texts have no shingles and stay alone.  Sets are told apart by a
 64-bit hash.
@@ -43,6 +43,9 @@ SMALL = 64
 DENSITY = 0.85
 #: How often the members of a bucket that are still apart are compared with one of them.
 ROUNDS = 3
+#: Buckets up to this size yield the pairs of their members that are still apart,
+#: fewer than half as many for each member.
+FEW = 16
 #: Bytes of text whose segments are looked through together.
 PART_BYTES = 16 << 20
 #: Bytes of sketches in a block, and of sketches compared at once.
@@ -248,10 +251,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     # Any partner shares at least `least` segments, so one of the rarest is among them.
     rarest = (
-        hits.groupBy("set_id", "band").agg(F.array_sort(F.collect_list(F.struct("n", "segment"))).alias("found"))
+        hits.groupBy("set_id", "band").agg(F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "segment"))).alias("found"))
         .join(needs, ["set_id", "band"]).where("size(found) >= least")
-        .select("set_id", F.expr("aggregate(found, 0L, (sum, x) -> sum + x.n)").alias("weight"),
-                F.explode(F.expr("slice(found, 1, size(found) - least + 1)")).alias("x"))
+        .select("set_id", "weight", F.explode(F.expr("slice(found, 1, size(found) - least + 1)")).alias("x"))
         .select("set_id", "weight", F.col("x.segment").alias("segment"))
     )
     members = written(rarest, "members")
@@ -262,7 +264,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     buckets = written(members.join(written(alike.select("segment"), "buckets"), "segment"), "members-0")
 
     wanted = written(described.join(buckets.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id")), "wanted")
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")), "wanted")
     sets = written(
         texts.join(wanted.select("doc_id"), "doc_id").select("text").mapInArrow(_tokens, "set_id long, tokens binary, sketch binary, size long")
         .dropDuplicates(["set_id"]), "sets",
@@ -280,27 +282,39 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return df.join(names.select(F.col("id").alias(column), F.col("component").alias(name)), column, "left").withColumn(
             name, F.coalesce(name, column))
 
-    links, apart, first = None, buckets, None
+    links, apart, first, compared = None, buckets, None, None
     for step in range(ROUNDS):
         # The member whose segments most others have, as an original among its edited copies.
         pivots = written(apart.groupBy("segment").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("pivot")), f"pivots-{step}")
         first = first or pivots
         beside = apart.join(pivots, "segment").where("set_id <> pivot").withColumns({
             "a": F.least("set_id", "pivot"), "b": F.greatest("set_id", "pivot")})
-        found = checked(written(beside.select("a", "b").distinct(), f"pairs-{step}"), _may_be_similar, ("sketch", "size"), f"candidates-{step}")
+        pairs = written(beside.select("a", "b").distinct(), f"pairs-{step}")
+        compared = pairs if compared is None else compared.union(pairs)
+        found = checked(pairs, _may_be_similar, ("sketch", "size"), f"candidates-{step}")
         found = checked(found, _verify, ("tokens",), f"links-{step}")
         links = found if links is None else links.union(found)
         if step + 1 < ROUNDS:
             apart = written(beside.join(found, ["a", "b"], "left_anti").select("segment", "set_id", "weight"), f"apart-{step}")
     names = connected_components(links, f"{folder}/groups")
 
-    # Between groups that different pivots gathered.  Similar sets are of the same or of neighbouring size classes.
+    # Between groups that different pivots gathered.
     heads = named(first, "pivot", names, "head").select("segment", "head")
     members = named(buckets.select("segment", "set_id"), "set_id", names, "name").join(heads, "segment").withColumn(
         "outside", F.col("name") != F.col("head"))
     members = written(members.select("segment", "set_id", "name", "outside"), "beside")
-    members = members.join(members.where("outside").select("segment").distinct(), "segment", "left_semi").join(
-        sets.select("set_id", "size", "sketch"), "set_id")
+    mixed = members.groupBy("segment").agg(F.count("*").alias("n"), F.max("outside").alias("mixed")).where("mixed")
+    members = written(members.join(mixed.select("segment", "n"), "segment"), "mixed")
+    few = members.where(F.col("n") <= FEW).join(wanted.select("set_id", "size"), "set_id").groupBy("segment").agg(
+        F.collect_list(F.struct("set_id", "name", "size")).alias("members"))
+    few = few.select("members", F.explode("members").alias("p")).select("p", F.explode("members").alias("q")).where(
+        f"""p.set_id < q.set_id and p.name <> q.name
+        and {SHARED} * greatest(p.size, q.size) <= {OF} * least(p.size, q.size)""")
+    few = written(few.selectExpr("p.set_id as a", "q.set_id as b").distinct().join(compared, ["a", "b"], "left_anti"), "few")
+    few = checked(few, _may_be_similar, ("sketch", "size"), "few-candidates")
+
+    # Similar sets are of the same or of neighbouring size classes.
+    members = members.where(F.col("n") > FEW).join(sets.select("set_id", "size", "sketch"), "set_id")
     members = written(members.withColumn("class", F.floor(F.log("size") / float(np.log(1.001 * OF / SHARED)))), "apart")
     group = ["segment", "class", "outside"]
     blocks = members.groupBy(group).agg(F.ceil(F.sum(F.length("sketch")) / BLOCK_BYTES).alias("blocks"))
@@ -311,7 +325,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     both = p.join(q, F.expr("""p.segment = q.segment and (p.outside or q.outside) and (q.class = p.class + 1
         or q.class = p.class and struct(p.outside, p.block) <= struct(q.outside, q.block))"""))
     pairs = both.select(F.col("p.members").alias("left"), F.col("q.members").alias("right")).mapInArrow(
-        _compare_blocks, "a long, b long").distinct()
+        _compare_blocks, "a long, b long").union(few).distinct()
     more = checked(written(pairs, "candidates"), _verify, ("tokens",), "links")
     # These links join whole groups, so the second search goes over groups only.
     more = named(named(more, "a", names, "x"), "b", names, "y").select(F.col("x").alias("a"), F.col("y").alias("b"))

@@ -27,8 +27,10 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, score long")
 
 
-def test_similar_groups_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("few", [3, 16])  # most buckets in blocks, and pair by pair
+def test_similar_groups_equal_brute_force(spark, monkeypatch, few):
     monkeypatch.setattr(similar_sets, "BLOCK_BYTES", 1000)  # several blocks a bucket
+    monkeypatch.setattr(similar_sets, "FEW", few)
     rng = random.Random(2)
     texts = [None, "", " \n ", "one two", "One  two", "one two three four five six", "a " * 5000]
     for size in (8, 30, 90, 300):
