@@ -220,10 +220,34 @@ def test_wrappers_named_after_a_sidebar_keep_their_text():
         "<body class='has-sidebar'><p>own</p><div class='sidebar'>x</div></body>",
         "<body><div class='content with-sidebar'><article><p>own</p></article><div class='sidebar'>x</div></div></body>",
         "<main><article class='post comments-open'>own<div class='comments'><article>x</article></div></article></main>",
+        "<html><head><title>x</title><meta charset='utf-8'><body><article>own</article></body></html>",
+        "<body><form><nav>x</nav><main>own</main><footer>x</footer></form></body>",
+        "<main><div class='share-price'>own</div><div class='share-buttons'>x</div></main>",
+        "<body><div class='layout-header-fixed'><p>own</p></div></body>",
+        "<body><div class='content with-sidebar'><p>own</p><div class='sidebar'>x</div></div></body>",
+        "<body><header>x</header><article><header><h1>own</h1></header><footer>x</footer></article></body>",
+        "<body><aside><article>x</article></aside><main>own</main></body>",
     ):
         assert page_text.main_text(page, set()) == "own"
 
 
+def test_classes_keep_one_order_and_do_not_interleave():
+    orders = page_text.class_orders
+    classes = {1: 10, 2: 10, 3: 10, 4: 20, 5: 20}
+    nested = orders([1, 4, 5, 4, 5, 2, 9, 3], classes)
+    assert None not in nested.values() and set(nested) == {10, 20}
+    assert orders([1, 4, 2, 5, 3], classes) == {10: nested[10], 20: None}
+    assert orders([1, 3, 2], classes)[10] != nested[10]
+    assert orders([1, 2, 3, 2, 1, 3], classes)[10] is None
+
+
+def test_texts_of_two_pages_are_a_template(spark):
+    rows = [(i, f"http://h/{i}", f"<div>On both pages</div><p>own {i}</p><div>And below</div>") for i in range(2)]
+    rows += [(2, "http://i/", "<div>On one page</div><p>own</p>")]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(got)] == ["own 0", "own 1", "On one page\n\nown"]
+
+
 def test_copies_of_a_page_are_not_a_template(spark):
     pages = ["the copied text"] * 6 + [f"own {i}" for i in range(5)]
     rows = [(i, f"http://h/{i}", f"<body><div>On each page</div><p>{text}</p></body>") for i, text in enumerate(pages)]
