@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercube.plans import report as rpt
+from ledgercube.plans import report_changes as changes
 from ledgercube.session import new_work_dir
 from ledgercube.sources import feeds
 from ledgercube.sources.tables import read_invoice_feed, read_tier_feed
@@ -159,3 +160,66 @@ def report_from_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "delivery-measures")
     store_delivery_measures(read_invoice_feed(spark, data_dir), folder)
     return report_of_stored_measures(spark, folder, feed_report_inputs(spark, data_dir)[1])
+
+
+def _grouped_sql(invoices: str, month: str = "") -> str:
+    """DuckDB: the report over typed invoice rows, with its grouping id and
+    optionally by month."""
+    sets = ["legal_entity", "counter_party", "tier", "legal_entity, counter_party", "legal_entity, tier", "counter_party, tier",
+            "legal_entity, counter_party, tier"]
+    return f"""
+    SELECT {month} CAST(GROUPING(legal_entity, counter_party, tier) AS BIGINT) AS grouping_id,
+           CASE WHEN GROUPING(legal_entity) = 1 THEN 'Total' ELSE legal_entity END AS legal_entity,
+           CASE WHEN GROUPING(counter_party) = 1 THEN 'Total' ELSE counter_party END AS counterparty,
+           CASE WHEN GROUPING(tier) = 1 THEN 'Total' ELSE CAST(tier AS VARCHAR) END AS tier,
+           COALESCE(MAX(rating), 0) AS max_rating,
+           CAST(COALESCE(SUM(value) FILTER (WHERE status = 'ARAP'), 0) AS BIGINT) AS sum_arap,
+           CAST(COALESCE(SUM(value) FILTER (WHERE status = 'ACCR'), 0) AS BIGINT) AS sum_accr
+    FROM (SELECT i.*, t.tier FROM ({invoices}) i LEFT JOIN ({_TYPED_TIERS_SQL}) t USING (counter_party))
+    GROUP BY GROUPING SETS ({', '.join(f'({month} {s})' for s in sets)})"""
+
+
+REDELIVERY_EFFECT_SQL = f"""
+    WITH every AS ({_grouped_sql(_TYPED_INVOICES_SQL)}),
+    once AS ({_grouped_sql(f"""
+        SELECT * FROM ({_TYPED_INVOICES_SQL} AND (file_name, line_no, received_at) IN (
+            SELECT (file_name, line_no, MAX(received_at)) FROM invoice_feed GROUP BY file_name, line_no))
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY file_name, line_no) = 1""")})
+    SELECT COALESCE(e.grouping_id, o.grouping_id) AS grouping_id, COALESCE(e.legal_entity, o.legal_entity) AS legal_entity,
+           COALESCE(e.counterparty, o.counterparty) AS counterparty, COALESCE(e.tier, o.tier) AS tier,
+           e.max_rating, e.sum_arap, e.sum_accr,
+           o.max_rating AS once_max_rating, o.sum_arap AS once_sum_arap, o.sum_accr AS once_sum_accr
+    FROM every e FULL JOIN once o ON e.grouping_id = o.grouping_id AND e.legal_entity IS NOT DISTINCT FROM o.legal_entity
+        AND e.counterparty IS NOT DISTINCT FROM o.counterparty AND e.tier IS NOT DISTINCT FROM o.tier
+    WHERE (e.max_rating, e.sum_arap, e.sum_accr) IS DISTINCT FROM (o.max_rating, o.sum_arap, o.sum_accr)
+"""
+
+
+def redelivery_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows distorted by records that were delivered more than once, and
+    what they would be if each counted once, as delivered last."""
+    spec = rpt.ReportSpec(how="left")
+    feed, (invoices, tiers) = read_invoice_feed(spark, data_dir), feed_report_inputs(spark, data_dir)
+    once = feeds.typed_invoice_records(changes.newest_deliveries(feed), keep=())
+    return changes.report_differences(
+        rpt.subtotal_report(invoices, tiers, spec, with_grouping_id=True),
+        rpt.subtotal_report(once, tiers, spec, with_grouping_id=True), "once_")
+
+
+MONTHLY_REPORT_CHANGES_SQL = f"""
+    WITH typed AS (SELECT *, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m') AS received FROM ({_TYPED_INVOICES_SQL})),
+    months AS (SELECT month, LAG(month) OVER (ORDER BY month) AS before FROM (SELECT DISTINCT received AS month FROM typed)),
+    r AS ({_grouped_sql("SELECT m.month, typed.* FROM months m JOIN typed ON typed.received <= m.month", "month,")})
+    SELECT r.*, o.max_rating AS old_max_rating, o.sum_arap AS old_sum_arap, o.sum_accr AS old_sum_accr
+    FROM r JOIN months m USING (month) LEFT JOIN r o ON o.month = m.before AND r.grouping_id = o.grouping_id
+        AND r.legal_entity IS NOT DISTINCT FROM o.legal_entity
+        AND r.counterparty IS NOT DISTINCT FROM o.counterparty AND r.tier IS NOT DISTINCT FROM o.tier
+    WHERE (r.max_rating, r.sum_arap, r.sum_accr) IS DISTINCT FROM (o.max_rating, o.sum_arap, o.sum_accr)
+"""
+
+
+def monthly_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month-end, the report rows that are new or changed since the one before."""
+    records = feeds.typed_invoice_records(read_invoice_feed(spark, data_dir), keep=("received_at",))
+    tiers = feed_report_inputs(spark, data_dir)[1]
+    return changes.monthly_changes(records.withColumn("month", changes.month_of("received_at")), tiers)

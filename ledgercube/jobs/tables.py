@@ -430,3 +430,25 @@ def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices, tiers = read_invoices(spark, data_dir), read_tiers(spark, data_dir)
     report = rpt.subtotal_report(invoices, tiers, with_grouping_id=True)
     return quality.check_report_totals(report, invoices, tiers)
+
+
+SPELLING_VARIANTS_SQL = """
+    WITH v AS (
+        SELECT 'legal_entity' AS column_name, legal_entity AS spelling, value FROM invoices
+        UNION ALL SELECT 'counter_party', counter_party, value FROM invoices
+        UNION ALL SELECT 'status', status, value FROM invoices),
+    s AS (
+        SELECT column_name, spelling, lower(trim(spelling, ' ')) AS folded, COUNT(*) AS row_count,
+               CAST(COALESCE(SUM(value), 0) AS BIGINT) AS value_sum
+        FROM v WHERE spelling IS NOT NULL GROUP BY column_name, spelling)
+    SELECT column_name, spelling,
+           first_value(spelling) OVER (PARTITION BY column_name, folded ORDER BY row_count DESC, spelling) AS main_spelling,
+           row_count, value_sum
+    FROM s QUALIFY COUNT(*) OVER (PARTITION BY column_name, folded) > 1
+"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of entities, counterparties and statuses that split groups of
+    the report or keep invoices out of its sums, with the value affected."""
+    return quality.spelling_variants(read_invoices(spark, data_dir), [*INVOICE_DIMS, "status"])

@@ -99,3 +99,29 @@ def check_report_totals(report: DataFrame, invoices: DataFrame, tiers: DataFrame
     return report.sparkSession.createDataFrame(
         result, "grouping_id bigint, report_rows bigint, sum_arap_total bigint, sum_accr_total bigint, ok boolean"
     )
+
+
+def spelling_variants(df: DataFrame, columns: Sequence[str], value: str = "value") -> DataFrame:
+    """Texts of a column that differ only in case or in spaces at their ends.
+
+    One row per column and spelling that has another variant: the variant with the
+    most rows (``main_spelling``; the smallest of several), the spelling's own rows
+    and the sum of their ``value``.  Null texts have no spelling.  Rows are counted
+    in one pass for all columns, so only distinct spellings are joined.
+    """
+    counted = df.groupingSets([[c] for c in columns], *columns).agg(
+        F.grouping_id().alias("id"), F.count("*").alias("row_count"), F.coalesce(F.sum(value), F.lit(0)).alias("value_sum"))
+    # The one column that is not rolled up has a clear bit.
+    full, n = (1 << len(columns)) - 1, len(columns)
+    name, spelling = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for i, c in enumerate(columns):
+        own = F.col("id") == full - (1 << (n - 1 - i))
+        name, spelling = F.when(own, F.lit(c)).otherwise(name), F.when(own, F.col(c)).otherwise(spelling)
+    spellings = counted.select(
+        name.alias("column_name"), spelling.alias("spelling"), "row_count", "value_sum"
+    ).where("spelling is not null").withColumn("folded", F.lower(F.trim("spelling")))
+    main = spellings.groupBy("column_name", "folded").agg(
+        F.count("*").alias("variants"), F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("main_spelling")
+    ).where("variants > 1")
+    return spellings.join(main, ["column_name", "folded"]).select(
+        "column_name", "spelling", "main_spelling", "row_count", "value_sum")

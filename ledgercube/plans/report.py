@@ -170,7 +170,11 @@ def grouping_sets_of_measures(
     measures: DataFrame, tiers: DataFrame, spec: ReportSpec = ReportSpec(), tier_copies: str | None = None
 ) -> DataFrame:
     """``report_grouping_sets`` starting from per-group fact measures."""
-    joined = join_measures(measures, tiers, spec, tier_copies)
+    return grouping_sets_of_joined(join_measures(measures, tiers, spec, tier_copies), spec)
+
+
+def grouping_sets_of_joined(joined: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """``report_grouping_sets`` starting from measures joined to tiers."""
     copies = F.coalesce(F.col(_COPIES), F.lit(1))
     aggs = [F.max("max_rating").alias("max_rating")]
     aggs += [F.sum(F.col(name) * copies).alias(name) for name in spec.statuses]
