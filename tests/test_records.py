@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgercube.functions import integer_or_null, render_line, split_fields
 from ledgercube.sources import feeds
-from ledgercube.sources.writers import read_csv_exact, read_text_lines, with_file_line_numbers, write_csv, write_text_lines
+from ledgercube.sources.writers import (
+    one_file_under_header,
+    read_csv_exact,
+    read_text_lines,
+    with_file_line_numbers,
+    write_csv,
+    write_text_lines,
+)
 
 
 def test_split_keeps_empty_fields_and_round_trips(spark):
@@ -97,3 +104,12 @@ def test_text_sink_writes_values_exactly(spark, tmp_dir):
     (part,) = glob.glob(out + "/part-*")
     with open(part, newline="") as f:
         assert sorted(f.read().split("\n")) == sorted(["h1, h2", *(x for v in values for x in v.split("\n")), ""])
+
+
+def test_one_text_file_is_written_without_sorting_its_lines(spark, tmp_dir):
+    lines = spark.range(100).select(F.col("id").cast("string").alias("line")).repartition(4)
+    plan = one_file_under_header(lines, "h")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
+    write_text_lines(lines.where("line = 'none'"), os.path.join(tmp_dir, "empty"), "h")
+    (part,) = glob.glob(os.path.join(tmp_dir, "empty", "part-*"))
+    assert open(part).read() == "h\n"
