@@ -48,3 +48,9 @@ def test_filter_reaches_the_scan(spark, sf_dir):
 def test_no_python_in_the_row_path(spark, sf_dir, job):
     plan = plan_of(job(spark, sf_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("job", [feeds.report_from_feed])
+def test_joined_rows_are_parted_by_size_before_they_are_grouped(spark, sf_dir, job):
+    plan = plan_of(job(spark, sf_dir))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("Expand"):plan.index("Join")]
