@@ -3,6 +3,8 @@
 import pytest
 
 from ledgercube.jobs import drops, feeds, tables
+from ledgercube.plans import files as batch_plans
+from ledgercube.sources.tables import read_drop_files
 
 
 def plan_of(df):
@@ -54,3 +56,10 @@ def test_no_python_in_the_row_path(spark, sf_dir, job):
 def test_joined_rows_are_parted_by_size_before_they_are_grouped(spark, sf_dir, job):
     plan = plan_of(job(spark, sf_dir))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("Expand"):plan.index("Join")]
+
+
+def test_dropped_records_are_parsed_once_and_grouped_without_sorting(spark, sf_dir):
+    files = read_drop_files(spark, sf_dir)
+    assert plan_of(batch_plans.typed_batch_records(files, strict=False)).count("from_csv(") == 2
+    plan = plan_of(batch_plans.parse_batches_strict(files).tiers)
+    assert not [step for step in plan.splitlines() if "SortAggregate" in step and "legal_entity" in step]
