@@ -48,6 +48,8 @@ ROUNDS = 3
 FEW = 16
 #: Bytes of text whose segments are looked through together.
 PART_BYTES = 16 << 20
+#: Segments packed at once, so that memory doesn't grow with the texts of a batch.
+PACKED = 1 << 18
 #: Bytes of sketches in a block, and of sketches compared at once.
 BLOCK_BYTES, COMPARED_BYTES = 1 << 16, 1 << 24
 
@@ -121,9 +123,21 @@ def _sign(parts: int):
     """Segment hashes packed for each part of their range: 27 bits of hash and
     5 of band each, beside the set that they belong to."""
 
+    def packed(hashes: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
+        h, o = np.concatenate(hashes), np.concatenate(owners)
+        part = (h >> np.uint64(32)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        h, o, cuts = h[order].astype(np.uint32), o[order], np.searchsorted(part[order], np.arange(parts + 1))
+        filled = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int64()), pa.array([h[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+             pa.array([o[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())],
+            ["part", "hashes", "owners"],
+        )
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, owners, seen = [], [], set()
+            hashes, owners, seen, waiting = [], [], set(), 0
             for _, tokens in sets_of(batch.column("text")):
                 own = set_id(tokens)
                 if len(tokens) and own not in seen:
@@ -131,18 +145,12 @@ def _sign(parts: int):
                     for band, _, found in segments(tokens):
                         hashes.append(found & ~np.uint64(31) | np.uint64(band))
                         owners.append(np.full(len(found), own, np.int64))
-            if not hashes:
-                continue
-            h, o = np.concatenate(hashes), np.concatenate(owners)
-            part = (h >> np.uint64(32)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            h, o, cuts = h[order].astype(np.uint32), o[order], np.searchsorted(part[order], np.arange(parts + 1))
-            filled = [i for i in range(parts) if cuts[i] < cuts[i + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled, pa.int64()), pa.array([h[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
-                 pa.array([o[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())],
-                ["part", "hashes", "owners"],
-            )
+                        waiting += len(found)
+                if waiting >= PACKED:
+                    yield packed(hashes, owners)
+                    hashes, owners, waiting = [], [], 0
+            if hashes:
+                yield packed(hashes, owners)
 
     return sign
 

@@ -262,3 +262,11 @@ def test_documents_without_an_id_and_other_texts_of_an_id_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (0, a), (1, b), (1, c)])
+
+
+def test_segments_are_packed_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(similar_sets, "PACKED", 1000)
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(100)) for i in range(200)])
+    found = list(similar_sets._sign(3)(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+    sizes = [sum(len(hashes.as_py()) // 4 for hashes in batch.column("hashes")) for batch in found]
+    assert len(sizes) > 1 and max(sizes) < 1500
