@@ -28,12 +28,21 @@ from pyspark.sql.types import StructType
 from ledgercube.llm.words import BYTE_CODES, chunks, hash_spans, spread, text_bytes
 
 BLANK = "▁"
-#: Pairs of pieces that a task remembers before it forgets them.
-REMEMBERED = 1_000_000
+#: Places for pairs of pieces that a task remembers, as a power of two.  A pair
+#: takes the place of another with the same hash.
+REMEMBERED = 21
 #: The weight of a character without a piece in a unigram model.
 NO_PIECE = 1e6
 #: Bytes of text encoded at a time; a longer text is encoded alone, whole.
 CHUNK_BYTES = 1 << 22
+#: Characters of distinct words whose paths grow together; a longer word is encoded alone, whole.
+CHARACTERS = 1 << 17
+#: Words hashed and pieces spelt at a time.
+AT_ONCE = 1 << 16
+
+
+def _place(keys: np.ndarray, bits: int) -> np.ndarray:
+    return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 @dataclass
@@ -48,7 +57,7 @@ class PieceModel:
         lengths = np.array(list(map(len, self.pieces)), np.int64)
         self.spelling = np.frombuffer(b"".join(self.pieces), np.uint8), np.cumsum(lengths) - lengths, lengths
         self.edges: tuple[dict, dict] = ({}, {})
-        self.apart: dict[int, bool] = {}
+        self.remembered: tuple[np.ndarray, np.ndarray] | None = None
         if self.merges:  # a piece that no merges lead to never occurs
             self.scores = {x: s for x, s in self.scores.items() if len(x) == 1 or self.halves(x)}
         self.texts = list(self.scores)
@@ -58,8 +67,8 @@ class PieceModel:
 
     def compiled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The states of the transducer, which reads pieces by their common
-        beginnings: sorted steps (state and character), the state that each leads
-        to, and the number of the piece that ends in a state, or -1."""
+        beginnings: a hash table of steps (state and character; -1 where free), the
+        state that each leads to, and the number of the piece that ends in a state, or -1."""
         steps, accepts = {}, [-1]
         for number, text in enumerate(self.texts):
             state = 0
@@ -68,8 +77,25 @@ class PieceModel:
                 if state == len(accepts):
                     accepts.append(-1)
             accepts[state] = number
-        keys = np.array(sorted(steps), np.int64)
-        return keys, np.array([steps[k] for k in keys.tolist()], np.int64), np.array(accepts, np.int64)
+        bits = len(steps).bit_length() + 1
+        keys, states = np.full(1 << bits, -1), np.full(1 << bits, -1)
+        for step, place in zip(steps, _place(np.array(list(steps), np.int64), bits).tolist()):
+            while keys[place] >= 0:
+                place = (place + 1) % len(keys)
+            keys[place], states[place] = step, steps[step]
+        return keys, states, np.array(accepts, np.int64)
+
+    def follow(self, step: np.ndarray) -> np.ndarray:
+        """The state that each step leads to, or -1."""
+        keys, states, _ = self.states
+        place = _place(step, len(keys).bit_length() - 1)
+        found = keys[place]
+        other = np.flatnonzero((found != step) & (found >= 0))
+        while len(other):
+            place[other] = (place[other] + 1) % len(keys)
+            found = keys[place[other]]
+            other = other[(found != step[other]) & (found >= 0)]
+        return states[place]
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -141,14 +167,12 @@ class PieceModel:
         """Start, length and number of every piece in the words, shorter ones
         first; -1 stands for a character without a piece.  ``ends`` is the end of
         the word at each place."""
-        keys, states, accepts = self.states
+        accepts = self.states[2]
         at, state, size = np.arange(len(code)), np.zeros(len(code), np.int64), 0
         found = [(at[:0], at[:0], at[:0])]
         while len(at):
             size += 1
-            step = state << 21 | code[at + size - 1]
-            place = np.minimum(np.searchsorted(keys, step), len(keys) - 1)
-            state = np.where(keys[place] == step, states[place], -1)
+            state = self.follow(state << 21 | code[at + size - 1])
             piece = np.where(state >= 0, accepts[state], -1)
             hit = (piece >= 0) | (size == 1)
             found.append((at[hit], np.full(int(hit.sum()), size), piece[hit]))
@@ -158,30 +182,35 @@ class PieceModel:
 
     def free(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether neighbours stay apart; characters without a piece always do."""
+        if self.remembered is None:
+            self.remembered = np.full(1 << REMEMBERED, -1), np.zeros(1 << REMEMBERED, bool)
+        pairs, apart = self.remembered
+        asked = before * len(self.texts) + piece
+        place = _place(asked, REMEMBERED)
         out = (before < 0) | (piece < 0)
-        asked = np.flatnonzero(~out)
-        pairs, which = np.unique(before[asked] * len(self.texts) + piece[asked], return_inverse=True)
-        known = []
-        for pair in pairs.tolist():
-            apart = self.apart.get(pair)
-            if apart is None:
-                a, b = divmod(pair, len(self.texts))
-                apart = self.apart[pair] = self.stay_apart(self.texts[a], self.texts[b])
-            known.append(apart)
-        if len(self.apart) > REMEMBERED:
-            self.apart.clear()
-        out[asked] = np.array(known, bool)[which]
+        known = pairs[place] == asked
+        out |= known & apart[place]
+        new = np.flatnonzero(~out & ~known)
+        if len(new):
+            found, which = np.unique(asked[new], return_inverse=True)
+            parts = (divmod(pair, len(self.texts)) for pair in found.tolist())
+            answers = np.array([self.stay_apart(self.texts[a], self.texts[b]) for a, b in parts], bool)
+            out[new] = answers[which]
+            # Of several pairs for one place, the same one must leave its answer there.
+            place, last = np.unique(_place(found, REMEMBERED), return_index=True)
+            pairs[place], apart[place] = found[last], answers[last]
         return out
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, code: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids on the best path of every word, and their number for each word.
-        The paths of all words grow together, character by character."""
-        code = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-        sizes = np.array(list(map(len, words)), np.int64)
+        ``code`` holds the characters of all words, which have ``sizes``.  The paths
+        of all words grow together, character by character."""
         firsts = np.repeat(np.cumsum(sizes) - sizes, sizes)
         start, size, piece = self.pieces_in(code, firsts + np.repeat(sizes, sizes))
         last = start + size - 1
-        order = np.argsort(last - firsts[last], kind="stable")
+        depth = last - firsts[last]
+        # Numbers of 16 bits are sorted in linear time.
+        order = np.argsort(depth.astype(np.uint16) if sizes.max(initial=0) <= 1 << 16 else depth, kind="stable")
         start, size, piece, last = start[order], size[order], piece[order], last[order]
         cuts = np.flatnonzero(np.diff(last - firsts[last], prepend=-1, append=-2))
         best, length, weight = np.full(len(code), -1), np.ones(len(code), np.int64), np.zeros(len(code))
@@ -195,15 +224,13 @@ class PieceModel:
                 keep = np.argsort(-total, kind="stable")  # the least comes last and stays
                 weight[end[keep]] = total[keep]
             best[end[keep]], length[end[keep]] = own[keep], size[s:e][keep]
-        ends, owner, path = (np.cumsum(sizes) - 1)[sizes > 0], np.flatnonzero(sizes), []
+        ends, on_path = (np.cumsum(sizes) - 1)[sizes > 0], np.zeros(len(code), bool)
         while len(ends):
-            path.append((owner, ends))
+            on_path[ends] = True
             before = ends - length[ends]
-            on = before >= firsts[ends]
-            ends, owner = before[on], owner[on]
-        owner, ends = (np.concatenate(x[::-1]) for x in zip(*path)) if path else (sizes[:0], sizes[:0])
-        order = np.argsort(owner, kind="stable")
-        owner, ends = owner[order], ends[order]
+            ends = before[before >= firsts[ends]]
+        ends = np.flatnonzero(on_path)
+        owner = np.repeat(np.arange(len(sizes)), sizes)[ends]
         ids = np.where(best[ends] >= 0, self.numbers[best[ends]], -1)
         lost = np.flatnonzero(ids < 0)
         if len(lost):  # single bytes stand for these characters
@@ -212,7 +239,7 @@ class PieceModel:
             times[lost] = list(map(len, spelt))
             ids, owner = np.repeat(ids, times), np.repeat(owner, times)
             ids[ids < 0] = [i for part in spelt for i in part]
-        return ids, np.bincount(owner, minlength=len(words))
+        return ids, np.bincount(owner, minlength=len(sizes))
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces of some texts, and where those of each text start
@@ -226,17 +253,30 @@ class PieceModel:
         start[at[:-1][np.diff(at) > 0]] = True
         starts = np.flatnonzero(start)
         ends = np.append(starts[1:], len(raw))[: len(starts)]
-        _, one, which = np.unique(hash_spans(BYTE_CODES[raw], starts, ends), return_index=True, return_inverse=True)
-        data = raw.tobytes()
-        words = [data[s:e].decode().replace(" ", BLANK) for s, e in zip(starts[one].tolist(), ends[one].tolist())]
-        ids, lengths = self.encode_words(words)
+        hashes = np.empty(len(starts), np.uint64)
+        for i in range(0, len(starts), AT_ONCE):
+            s, e = starts[i : i + AT_ONCE], ends[i : i + AT_ONCE]
+            hashes[i : i + AT_ONCE] = hash_spans(BYTE_CODES[raw[s[0] : e[-1]]], s - s[0], e - s[0])
+        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+        spelt = raw[spread(starts[one], (ends - starts)[one])]
+        code = np.frombuffer(spelt.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        code[code == 32] = ord(BLANK)
+        # Every character has one byte that does not go on with another.
+        characters = np.append(0, np.cumsum((spelt & 0xC0) != 0x80))
+        cuts, done, parts = characters[np.append(0, np.cumsum((ends - starts)[one]))], 0, []
+        while done < len(one) or not parts:
+            upto = max(done + 1, int(np.searchsorted(cuts, cuts[done] + CHARACTERS, "right")) - 1)
+            parts.append(self.encode_words(code[cuts[done] : cuts[min(upto, len(one))]], np.diff(cuts[done : upto + 1])))
+            done = upto
+        ids, lengths = map(np.concatenate, zip(*parts))
         ids = ids[spread((np.cumsum(lengths) - lengths)[which], lengths[which])]
         return ids, np.append(0, np.cumsum(lengths[which]))[np.searchsorted(starts, at)]
 
     def decode_all(self, ids: np.ndarray, at: np.ndarray) -> list[str]:
         """The texts of pieces.  Bytes that are no character become U+FFFD."""
         flat, starts, lengths = self.spelling
-        data = flat[spread(starts[ids], lengths[ids])].tobytes()
+        parts = (ids[i : i + AT_ONCE] for i in range(0, len(ids), AT_ONCE))
+        data = b"".join(flat[spread(starts[part], lengths[part])].tobytes() for part in parts)
         cuts = np.append(0, np.cumsum(lengths[ids]))[at].tolist()
         return [data[s + 1 : e].decode("utf-8", "replace") for s, e in zip(cuts, cuts[1:])]
 

@@ -6,6 +6,7 @@ very long) are among them.
 
 import os
 import random
+import tracemalloc
 import tempfile
 
 import numpy as np
@@ -142,6 +143,22 @@ def test_a_passage_held_twice_is_reported_twice(spark):
     assert sorted((r.start_word, r.end_word) for r in rows) == [(90, 160), (250, 320)]
 
 
+def test_many_distinct_words_are_encoded_in_little_memory():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("abdeghilnorstué", k=rng.randint(3, 15))) for _ in range(200_000))
+    model = pieces.PieceModel.load(path)
+    model.encode("a few words")
+    tracemalloc.start()
+    ids = model.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
+    assert peak < 90 * len(text)
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     import sentencepiece
 
