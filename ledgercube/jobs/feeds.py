@@ -145,9 +145,7 @@ def store_delivery_measures(feed: DataFrame, folder: str) -> None:
 def report_of_stored_measures(spark: SparkSession, folder: str, tiers: DataFrame) -> DataFrame:
     """The left-join report of all deliveries stored in ``folder``, from their
     measures alone."""
-    stored = spark.read.parquet(folder)
-    merged = stored.groupBy("legal_entity", "counter_party").agg(
-        F.max("max_rating").alias("max_rating"), *[F.sum(m).alias(m) for m in rpt.STATUS_MEASURES])
+    merged = rpt.merge_measures(spark.read.parquet(folder), ["legal_entity", "counter_party"])
     return rpt.report_from_measures(merged, tiers, rpt.ReportSpec(how="left"))
 
 

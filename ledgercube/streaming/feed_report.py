@@ -1,27 +1,27 @@
 """The left-join subtotal report maintained while invoice records arrive.
 
 The stream reads delivered invoice records (Parquet files landing in a
-folder), parses them as the batch job does, and keeps one row of partial
-measures per (entity, counterparty) in Spark's state store: the greatest
+folder) and parses them as the batch job does.  Each micro-batch reduces its
+records to one row of partial measures per (entity, counterparty): the greatest
 rating and the ARAP and ACCR sums.  There is no watermark, so no record is
 dropped for arriving late, however far behind; every delivered row counts
 once per occurrence.
 
-Each micro-batch emits the groups it changed (update mode).  A
-``foreachBatch`` sink writes them to ``<out>/changes/batch_id=<n>``,
+A ``foreachBatch`` sink writes these measures to ``<out>/added/batch_id=<n>``,
 overwriting that folder, so a batch replayed after a failure or restart
-rewrites the same rows and nothing is counted twice.  Progress and state live
-in the checkpoint folder; a new query on the same checkpoint resumes where the
-last one stopped.
+rewrites the same rows and nothing is counted twice.  They are all the state
+that there is: no task holds the groups of earlier micro-batches in memory.
+Progress lives in the checkpoint folder; a new query on the same checkpoint
+resumes where the last one stopped.
 
-The report is the latest measures per group joined to the (static) tiers and
+The report is made from the merged measures joined to the (static) tiers and
 aggregated over the seven groupings.  With ``snapshot=True`` each micro-batch
 also writes that report to ``<out>/report/batch_id=<n>``; ``current_report``
-computes it on demand from the changes.
+computes it on demand.
 
-Compaction.  Every ``compact_every`` micro-batches the latest measures are
+Compaction.  Every ``compact_every`` micro-batches the merged measures are
 written as a base table ``<out>/base/through=<n>``; readers then take the
-newest base plus the changes after it (older change folders are pruned by
+newest base plus what was added after it (older folders are pruned by
 their partition value, not read), so the cost of a report stays that of the
 groups, not of the stream's history.
 """
@@ -54,8 +54,8 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def streaming_measures(records: DataFrame) -> DataFrame:
-    """Per (entity, counterparty) partial measures of a record stream."""
+def record_measures(records: DataFrame) -> DataFrame:
+    """Per (entity, counterparty) partial measures of delivered records."""
     typed = feeds.typed_invoice_records(records, keep=())
     return rpt.fact_measures(typed, LEFT_SPEC)
 
@@ -74,23 +74,23 @@ def _newest_base(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def latest_measures(spark: SparkSession, out_dir: str, through: int | None = None) -> DataFrame:
-    """The newest measures of every group: the newest base table (if any)
-    plus the changes written after it (up to micro-batch ``through``)."""
-    measures = LEFT_SPEC.measures
+    """The measures of every group so far: the newest base table (if any)
+    merged with those added after it (up to micro-batch ``through``)."""
     base_id = _newest_base(spark, out_dir)
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    parts = spark.read.parquet(f"{out_dir}/added")
     if through is not None:
-        changes = changes.where(F.col("batch_id") <= through)
+        parts = parts.where(F.col("batch_id") <= through)
     if base_id is not None and (through is None or base_id <= through):
-        base = spark.read.parquet(f"{out_dir}/base/through={base_id}").withColumn("batch_id", F.lit(base_id))
-        changes = changes.where(F.col("batch_id") > base_id).unionByName(base.select(*changes.columns))
-    latest = changes.groupBy(*_GROUP).agg(F.max_by(F.struct(*measures), "batch_id").alias("__m"))
-    return latest.select(*_GROUP, *[F.col(f"__m.{m}").alias(m) for m in measures])
+        base = spark.read.parquet(f"{out_dir}/base/through={base_id}")
+        parts = parts.where(F.col("batch_id") > base_id).drop("batch_id").unionByName(base)
+    return rpt.merge_measures(parts, _GROUP)
 
 
 def compact(spark: SparkSession, out_dir: str, through: int) -> None:
-    """Write the latest measures up to micro-batch ``through`` as a base table,
-    then list it in the base index (rewritten if the batch is replayed)."""
+    """Write the measures up to micro-batch ``through`` as a base table, then list
+    it in the base index.  A replayed batch finds its base there and keeps it."""
+    if _newest_base(spark, out_dir) == through:
+        return
     latest_measures(spark, out_dir, through).write.mode("overwrite").parquet(f"{out_dir}/base/through={through}")
     index = spark.createDataFrame([(through,)], "through bigint")
     index.write.mode("overwrite").parquet(f"{out_dir}/base_index/entry={through}")
@@ -131,20 +131,20 @@ def start_feed_report(
     ``{"availableNow": True}`` to process what has landed and stop, or
     ``{"processingTime": "30 seconds"}`` to keep running.  A snapshot
     recomputes the whole report, so on large inputs write one every
-    ``snapshot_every`` micro-batches; the changes are written every time.
+    ``snapshot_every`` micro-batches; the added measures are written every time.
 
     The static tiers are reduced to (counterparty, tier, copies) once, when
     the query starts, and each snapshot reads that small table.
     """
-    measures = streaming_measures(read_feed_stream(spark, source, max_files_per_trigger))
+    records = read_feed_stream(spark, source, max_files_per_trigger)
     reduced_tiers = tiers.groupBy("counter_party", "tier").agg(F.count(F.lit(1)).alias("copies"))
     tiers_path = f"{out_dir}/tiers/{uuid.uuid4().hex}"
     if snapshot:
         reduced_tiers.write.parquet(tiers_path)
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        s = changed.sparkSession
-        changed.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+    def write_batch(arrived: DataFrame, batch_id: int) -> None:
+        s = arrived.sparkSession
+        record_measures(arrived).write.mode("overwrite").parquet(f"{out_dir}/added/batch_id={batch_id}")
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(s, out_dir, batch_id)
         if snapshot and snapshot_every and batch_id % snapshot_every == 0:
@@ -154,8 +154,7 @@ def start_feed_report(
             report.write.mode("overwrite").parquet(f"{out_dir}/report/batch_id={batch_id}")
 
     writer = (
-        measures.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        records.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
         .trigger(**(trigger or {"availableNow": True}))
     )

@@ -51,3 +51,22 @@ def test_snapshots_follow_the_stream(spark, tmp_dir):
     feed_report.start_feed_report(spark, landing, tiers, out, checkpoint, snapshot=True).awaitTermination()
     snap = feed_report.latest_snapshot(spark, out).collect()
     assert Counter(map(tuple, snap)) == Counter(report_rows())
+
+
+def test_no_task_holds_or_sorts_the_groups_of_earlier_deliveries(spark, tmp_dir):
+    landing, out, checkpoint = (os.path.join(tmp_dir, n) for n in ("landing", "out", "checkpoint"))
+    _deliver(spark, landing, SAMPLE_INVOICES.splitlines(), 1)
+    query = feed_report.start_feed_report(spark, landing, tiers_df(spark), out, checkpoint, snapshot=False)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    plan = feed_report.latest_measures(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_a_replayed_compaction_keeps_its_base(spark, tmp_dir):
+    landing, out, checkpoint = (os.path.join(tmp_dir, n) for n in ("landing", "out", "checkpoint"))
+    _deliver(spark, landing, SAMPLE_INVOICES.splitlines(), 1)
+    feed_report.start_feed_report(spark, landing, tiers_df(spark), out, checkpoint, snapshot=False).awaitTermination()
+    for _ in range(2):
+        feed_report.compact(spark, out, 0)
+    assert Counter(map(tuple, feed_report.current_report(spark, out, tiers_df(spark)).collect())) == Counter(report_rows())
