@@ -8,6 +8,7 @@ import os
 import random
 import tracemalloc
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +144,15 @@ def test_a_passage_held_twice_is_reported_twice(spark):
     assert sorted((r.start_word, r.end_word) for r in rows) == [(90, 160), (250, 320)]
 
 
+def test_passages_keep_little_aside_for_each_word(spark, tmp_dir, monkeypatch):
+    rng = random.Random(12)
+    texts = [sentence(rng, 500) for _ in range(400)]
+    monkeypatch.setattr(passages, "new_work_dir", lambda *_: f"{tmp_dir}/passages")
+    assert passages.shared_passages(documents(spark, texts)).count() == 0
+    written = sum(file.stat().st_size for file in Path(tmp_dir).rglob("*.parquet") if file.is_file())
+    assert 2 * 500 * 400 < written < 4 * 500 * 400
+
+
 def test_many_distinct_words_are_encoded_in_little_memory():
     import sentencepiece
 
